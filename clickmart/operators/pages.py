@@ -130,6 +130,7 @@ def page_transitions(
         )
         .groupBy("session_id", "bucket", "action_time", "_tb", "page_id")
         .agg(F.count(F.lit(1)).alias("copies"))
+        .repartition("session_id", "bucket")
     )
 
     within = Window.partitionBy("session_id", "bucket").orderBy("action_time", "_tb")
@@ -145,8 +146,10 @@ def page_transitions(
         (F.col("copies") - 1).cast("bigint").alias("weight"),
     )
 
+    # The summary reads the same (session, bucket) partitions as the window,
+    # so both use one shuffle and the summary needs no partial aggregate.
     position = F.struct("action_time", "_tb")
-    buckets = ordered.groupBy("session_id", "bucket").agg(
+    buckets = distinct_actions.groupBy("session_id", "bucket").agg(
         F.min_by("page_id", position).alias("first_page"),
         F.max_by("page_id", position).alias("last_page"),
     )
