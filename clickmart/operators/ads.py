@@ -363,6 +363,9 @@ def ad_pane_counts(clicks: DataFrame, pane_seconds: int = REFRESH_SECONDS) -> Da
     )
 
 
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
+
 def sliding_window_counts(
     pane_counts: DataFrame,
     minutes: int = TRAILING_MINUTES,
@@ -370,25 +373,67 @@ def sliding_window_counts(
 ) -> DataFrame:
     """Per-ad counts of every ``minutes`` window ending on the slide grid.
 
-    Each pane (already one row per ad and pane) is fanned out to the
-    ``minutes * 60 / slide`` windows holding it and summed per
-    (window_end, ad). Counting panes first keeps the fan-out proportional to
-    busy panes, not to clicks, and the key includes the window end, so a hot
-    ad spreads over all tasks.
+    ``pane_counts`` holds one row per (ad, pane) with panes of
+    ``slide_seconds`` on the epoch grid. A pane holding ``c`` clicks adds
+    ``c`` to the window ending right after it and removes ``c`` from the
+    window ending one window length later, so per ad the count is a step
+    function of the window end. A running sum over these +c/-c events gives
+    each step's count, and each step with a positive count is expanded to
+    one row per window end. The work is proportional to the output, not to
+    windows times clicks.
+
+    The running sum is split by (ad, UTC day of the event): within a day an
+    ad has at most two events per pane, so no window partition can exceed
+    2 * 8,640 rows however hot the ad; a second window over one summary row
+    per (ad, day) carries the sum and the next event across days.
     """
-    windows = minutes * 60 // slide_seconds
     step = slide_seconds * MICROS_PER_SECOND
-    k = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(windows).cast("bigint"))).alias("k")
-    fanned = pane_counts.select("ad_id", "clicks", F.unix_micros("pane").alias("_pane"), k)
-    window_end = F.timestamp_micros(F.col("_pane") + F.col("k") * F.lit(step))
-    sums = fanned.groupBy(window_end.alias("window_end"), "ad_id").agg(
-        F.sum("clicks").cast("bigint").alias("clicks")
+    length = minutes * MICROS_PER_MINUTE
+    pane = F.unix_micros("pane")
+    enter = F.struct((pane + F.lit(step)).alias("t"), F.col("clicks").alias("delta"))
+    leave = F.struct((pane + F.lit(length + step)).alias("t"), (-F.col("clicks")).alias("delta"))
+    events = (
+        pane_counts.select("ad_id", F.explode(F.array(enter, leave)).alias("e"))
+        .groupBy("ad_id", F.col("e.t").alias("t"))
+        .agg(F.sum("e.delta").alias("delta"))
+        .withColumn("day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY)))
+        .repartition("ad_id", "day")
+    )
+    in_day = Window.partitionBy("ad_id", "day").orderBy("t")
+    local = events.select(
+        "ad_id",
+        "day",
+        "t",
+        F.sum("delta").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("local"),
+        F.lead("t").over(in_day).alias("next_t"),
+    )
+    days = events.groupBy("ad_id", "day").agg(
+        F.sum("delta").alias("day_delta"), F.min("t").alias("day_first")
+    )
+    across = Window.partitionBy("ad_id").orderBy("day")
+    carried = days.select(
+        "ad_id",
+        "day",
+        F.coalesce(
+            F.sum("day_delta").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("before"),
+        F.lead("day_first").over(across).alias("next_day_first"),
+    )
+    steps = local.join(carried, ["ad_id", "day"]).select(
+        "ad_id",
+        "t",
+        (F.col("before") + F.col("local")).alias("clicks"),
+        F.coalesce("next_t", "next_day_first").alias("until"),
+    )
+    ends = F.explode(
+        F.sequence(F.col("t"), F.col("until") - F.lit(step), F.lit(step).cast("bigint"))
+    ).alias("end_micros")
+    expanded = steps.where((F.col("clicks") > 0) & F.col("until").isNotNull()).select(
+        "ad_id", F.col("clicks").cast("bigint").alias("clicks"), ends
     )
-    return sums.select(
-        F.timestamp_micros(
-            F.unix_micros("window_end") - F.lit(minutes * MICROS_PER_MINUTE)
-        ).alias("window_start"),
-        "window_end",
+    return expanded.select(
+        F.timestamp_micros(F.col("end_micros") - F.lit(length)).alias("window_start"),
+        F.timestamp_micros("end_micros").alias("window_end"),
         "ad_id",
         "clicks",
     )

@@ -13,13 +13,22 @@ import pandas as pd
 TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ads_log")
 
 
-def duckdb_rows(sql: str, source: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, source: str, overrides: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables of ``source``.
+
+    ``overrides`` replaces a table by a query over it; inside that query the
+    original table is named ``<table>_source``.
+    """
+    overrides = overrides or {}
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(source, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            view = f"{name}_source" if name in overrides else name
+            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}')")
+    for name, query in overrides.items():
+        con.execute(f"CREATE VIEW {name} AS {query}")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()
@@ -69,9 +78,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return columns, rows
 
 
-def assert_matches_sql(df, sql: str, source: str) -> int:
+def assert_matches_sql(df, sql: str, source: str, overrides: dict[str, str] | None = None) -> int:
     columns, got = spark_rows(df)
-    expected_columns, raw = duckdb_rows(sql, source)
+    expected_columns, raw = duckdb_rows(sql, source, overrides)
     assert expected_columns == columns, (expected_columns, columns)
     expected = sorted(
         (tuple(_norm(v) for v in r) for r in raw),
