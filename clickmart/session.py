@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,12 +54,18 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder)"
-        )
-    return path
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        # A local master runs every task in this process, so a folder of
+        # this machine is shared by all of them.
+        path = tempfile.mkdtemp(prefix="clickmart-shared-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir() or path
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at shared storage "
+        "(for example an object-store or HDFS folder)"
+    )
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

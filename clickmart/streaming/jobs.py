@@ -46,6 +46,18 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", "ads_log.parquet").load(source)
 
 
+def read_log_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder (or glob) of Parquet files in the ``ads_log`` layout as a stream.
+
+    Files are taken oldest first, so a log written out in arrival order is
+    replayed in that order, ``max_files_per_trigger`` files per batch.
+    """
+    reader = spark.readStream.schema(schemas.ADS_LOG).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
+
+
 def _start(df: DataFrame, fn: BatchFn, checkpoint: str, trigger: dict, name: str,
            output_mode: str = "append") -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
