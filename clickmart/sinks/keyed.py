@@ -41,6 +41,7 @@ class KeyedStore:
         self.keys = list(keys)
         self.values = list(values)
         self.compact_every = compact_every
+        self._snapshots: list[int] | None = None
 
     # -- layout
     @property
@@ -66,14 +67,19 @@ class KeyedStore:
         except AnalysisException:
             return None
 
+    def _snapshot_ids(self) -> list[int]:
+        # Listed once per store object (one small job after a restart), then
+        # kept up to date by compact().
+        if self._snapshots is None:
+            snaps = self._read_dataset(self.snapshot_path)
+            self._snapshots = [] if snaps is None else sorted(
+                int(r[0]) for r in snaps.select(SNAPSHOT).distinct().collect()
+            )
+        return self._snapshots
+
     def _latest_snapshot(self, upto: int | None) -> int | None:
-        snaps = self._read_dataset(self.snapshot_path)
-        if snaps is None:
-            return None
-        if upto is not None:
-            snaps = snaps.where(F.col(SNAPSHOT) <= F.lit(upto))
-        row = snaps.agg(F.max(SNAPSHOT).alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
+        ids = [i for i in self._snapshot_ids() if upto is None or i <= upto]
+        return ids[-1] if ids else None
 
     def _empty(self) -> DataFrame:
         raise NotImplementedError
@@ -123,6 +129,10 @@ class KeyedStore:
             self._write_partition(
                 self.snapshot_state(state), self.snapshot_path, SNAPSHOT, batch_id
             )
+            ids = self._snapshot_ids()
+            if batch_id not in ids:
+                ids.append(batch_id)
+                ids.sort()
 
     def snapshot_state(self, state: DataFrame) -> DataFrame:
         return state.select(*self.keys, *self.values)
