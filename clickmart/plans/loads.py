@@ -40,7 +40,7 @@ def load_actions(tables: ShopTables, sink: TableSink, table: str = "user_visit_a
     incoming.write.mode("overwrite").format("parquet").saveAsTable(staging)
     staged = spark.table(staging)
     staged.write.mode("append").format("parquet").partitionBy("date").saveAsTable(name)
-    return spark.table(name)
+    return spark.table(name).select([f.name for f in schemas.TYPED_ACTIONS.fields])
 
 
 def load_dimensions(tables: ShopTables, sink: TableSink) -> DataFrame:

@@ -13,6 +13,27 @@ from clickmart import schemas
 from clickmart.functions import parse_action_time, parse_id_list
 
 
+def _id_list_sql(column: str) -> str:
+    return (
+        f"CASE WHEN {column} IS NULL THEN NULL ELSE "
+        f"list_transform(list_filter(list_transform(string_split({column}, ','), lambda x: trim(x)), "
+        f"lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL), "
+        f"lambda x: CAST(x AS BIGINT)) END AS {column}"
+    )
+
+
+# Test SQL for the typed scan of the raw action table.
+READ_ACTIONS_TYPED_SQL = f"""
+SELECT action_id, CAST(date AS DATE) AS date, user_id, session_id, page_id,
+       CAST(strptime(action_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS action_time,
+       search_keyword, click_category_id, click_product_id,
+       {_id_list_sql('order_category_ids')}, {_id_list_sql('order_product_ids')},
+       {_id_list_sql('pay_category_ids')}, {_id_list_sql('pay_product_ids')},
+       city_id
+FROM user_visit_action
+"""
+
+
 def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the declared types.
 

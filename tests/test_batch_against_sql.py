@@ -10,10 +10,12 @@ from clickmart.operators import areas as areas_sql
 from clickmart.operators import categories as cat_sql
 from clickmart.operators import pages as pages_sql
 from clickmart.plans import reports
+from clickmart.sources import tables as tables_sql
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (reports.typed_action_scan, tables_sql.READ_ACTIONS_TYPED_SQL),
     (reports.filtered_actions, act_sql.FILTER_ACTIONS_SQL),
     (reports.category_activity, cat_sql.CATEGORY_COUNTS_SQL),
     (reports.leading_categories, cat_sql.TOP_CATEGORIES_SQL),

@@ -118,6 +118,21 @@ def test_blacklist_and_ingest_streams(spark, sf0001, batch_truth):
     assert rows(stores.clicks.read()) == batch_truth["clicks"]
 
 
+def test_realtime_app_replay_on_odd_rows(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="odd-")
+    feed = os.path.join(root, "feed")
+    write_log_files(odd_dir, feed, parts=4)
+    stores = run(spark, feed, jobs.start_realtime_app, root)
+    log = spark.read.schema(ADS_LOG).parquet(os.path.join(odd_dir, "ads_log.parquet"))
+    clicks = ads.parse_ad_log(log)
+    daily = ads.area_city_ad_daily_counts(clicks)
+    assert rows(stores.daily.read()) == rows(daily)
+    assert rows(stores.blacklist.read()) == rows(ads.blacklist_users(clicks))
+    assert rows(stores.top3.read()) == rows(ads.top_ads_per_area(ads.area_ad_daily_counts(daily)))
+    assert rows(stores.last_hour.read()) == rows(ads.last_hour_ad_clicks(clicks))
+    assert rows(stores.rejects.read()) == rows(ads.ad_log_rejects(log))
+
+
 def test_rerun_batch_adds_nothing(spark, sf0001, batch_truth):
     root = tempfile.mkdtemp(prefix="rerun-")
     feed = os.path.join(root, "feed")
