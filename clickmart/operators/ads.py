@@ -90,14 +90,14 @@ WITH f AS (
     CASE WHEN regexp_full_match(p[5], '[+-]?[0-9]+') THEN TRY_CAST(p[5] AS BIGINT) END AS ad_id
   FROM f
 )
-SELECT log_seq, arrival_time, make_timestamp(ms * 1000) AS ts, p[2] AS area, p[3] AS city,
-       uid, ad_id
+SELECT log_seq, timezone('UTC', arrival_time) AS arrival_time, make_timestamp(ms * 1000) AS ts,
+       p[2] AS area, p[3] AS city, uid, ad_id
 FROM t
 WHERE value IS NOT NULL AND len(p) >= 5 AND ms IS NOT NULL AND uid IS NOT NULL AND ad_id IS NOT NULL
 """
 
 AD_LOG_REJECTS_SQL = f"""
-SELECT log_seq, arrival_time, value FROM ads_log
+SELECT log_seq, timezone('UTC', arrival_time) AS arrival_time, value FROM ads_log
 WHERE log_seq NOT IN (SELECT log_seq FROM ({PARSE_AD_LOG_SQL}))
 """
 
@@ -466,11 +466,11 @@ FROM ({LAST_HOUR_AD_MINUTE_COUNTS_SQL}) GROUP BY 1
 
 LAST_HOUR_AD_CLICKS_BY_ARRIVAL_SQL = f"""
 WITH c AS ({PARSE_AD_LOG_SQL}),
-e AS (SELECT make_timestamp((epoch_us(max(arrival_time)) // 10000000) * 10000000 + 10000000) AS w_end FROM c),
+e AS (SELECT (epoch_us(max(arrival_time)) // 10000000) * 10000000 + 10000000 AS w_end FROM c),
 l AS (
   SELECT ad_id, strftime(ts, '%H:%M') AS label, min(ts) AS first_ts, count(*) AS clicks
   FROM c, e
-  WHERE epoch_us(arrival_time) >= epoch_us(w_end) - 3600000000 AND epoch_us(arrival_time) < epoch_us(w_end)
+  WHERE epoch_us(arrival_time) >= w_end - 3600000000 AND epoch_us(arrival_time) < w_end
   GROUP BY 1, 2
 )
 SELECT ad_id,

@@ -1,7 +1,7 @@
 """Writers for the report tables and the keyed stores of the streaming jobs."""
 
 from clickmart.sinks.keyed import BatchLog, IncrementStore, KeyedStore, LatestValueStore, MemberSet, ReplacedResult
-from clickmart.sinks.tables import TableSink, append_run, new_task_id, overwrite_table
+from clickmart.sinks.tables import TableSink, append_run, new_task_id, overwrite_table, preview
 
 __all__ = [
     "BatchLog",
@@ -14,4 +14,5 @@ __all__ = [
     "append_run",
     "new_task_id",
     "overwrite_table",
+    "preview",
 ]

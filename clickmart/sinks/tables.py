@@ -14,6 +14,11 @@ def new_task_id() -> str:
     return str(uuid.uuid4())
 
 
+def preview(df: DataFrame, rows: int = 20) -> None:
+    """Print the first rows of a result, for inspection while developing a job."""
+    df.show(rows, truncate=False)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace a managed table's contents and schema with ``df``."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
