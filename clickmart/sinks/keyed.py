@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
@@ -42,6 +43,7 @@ class KeyedStore:
         self.values = list(values)
         self.compact_every = compact_every
         self._snapshots: list[int] | None = None
+        self._schema: StructType | None = None
 
     # -- layout
     @property
@@ -53,6 +55,8 @@ class KeyedStore:
         return f"{self.path}/snapshots"
 
     def _write_partition(self, df: DataFrame, path: str, column: str, value: int) -> None:
+        if self._schema is None:
+            self._schema = df.schema
         (
             df.withColumn(column, F.lit(int(value)).cast("bigint"))
             .write.mode("overwrite")
@@ -61,9 +65,16 @@ class KeyedStore:
             .parquet(path)
         )
 
-    def _read_dataset(self, path: str) -> DataFrame | None:
+    def _read_dataset(self, path: str, column: str = BATCH) -> DataFrame | None:
+        # The row schema is known once this store object has written a
+        # batch; reading with it skips schema inference on every read.
         try:
-            return self.spark.read.parquet(path)
+            if self._schema is None:
+                df = self.spark.read.parquet(path)
+                self._schema = StructType([f for f in df.schema.fields if f.name not in (BATCH, SNAPSHOT)])
+                return df
+            schema = StructType(list(self._schema.fields) + [StructField(column, LongType())])
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
             return None
 
@@ -71,7 +82,7 @@ class KeyedStore:
         # Listed once per store object (one small job after a restart), then
         # kept up to date by compact().
         if self._snapshots is None:
-            snaps = self._read_dataset(self.snapshot_path)
+            snaps = self._read_dataset(self.snapshot_path, SNAPSHOT)
             self._snapshots = [] if snaps is None else sorted(
                 int(r[0]) for r in snaps.select(SNAPSHOT).distinct().collect()
             )
@@ -105,7 +116,7 @@ class KeyedStore:
         snap_id = self._latest_snapshot(upto)
         parts = []
         if snap_id is not None:
-            snap = self._read_dataset(self.snapshot_path).where(F.col(SNAPSHOT) == F.lit(snap_id))
+            snap = self._read_dataset(self.snapshot_path, SNAPSHOT).where(F.col(SNAPSHOT) == F.lit(snap_id))
             parts.append(snap.withColumn(BATCH, F.col(SNAPSHOT)).drop(SNAPSHOT))
         deltas = self.rows(upto=upto, after=snap_id)
         if deltas is not None:
@@ -142,7 +153,7 @@ class KeyedStore:
         state = self.read(upto)
         if state is None:
             return None
-        return state.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        return state.join(keys.select(*self.keys), self.keys, "left_semi")
 
 
 class IncrementStore(KeyedStore):
@@ -176,7 +187,7 @@ class MemberSet(KeyedStore):
     def add(self, candidates: DataFrame, batch_id: int) -> None:
         """Add members; ones present before this batch are left out."""
         before = self.read(upto=batch_id - 1) if batch_id > 0 else None
-        fresh = candidates.select(*self.keys).distinct()
+        fresh = candidates.select(*self.keys)
         if before is not None:
             fresh = fresh.join(before, self.keys, "left_anti")
         self.write(fresh, batch_id)

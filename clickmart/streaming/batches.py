@@ -38,7 +38,7 @@ def enforce_blacklist(clicks: DataFrame, batch_id: int, stores: AdStores) -> Dat
 
 def count_users(clicks: DataFrame, batch_id: int, stores: AdStores) -> DataFrame:
     """Increment the (user, day, ad) counters by this batch's clicks."""
-    delta = ads.user_ad_daily_counts(clicks)
+    delta = ads.user_ad_daily_counts(clicks).persist()
     stores.user_counts.write(delta, batch_id)
     return delta
 
@@ -52,14 +52,14 @@ def update_blacklist(delta: DataFrame, batch_id: int, stores: AdStores, threshol
 
 def count_daily(clicks: DataFrame, batch_id: int, stores: AdStores) -> DataFrame:
     """Increment the daily (area, city, ad) totals by this batch's clicks."""
-    delta = ads.area_city_ad_daily_counts(clicks)
+    delta = ads.area_city_ad_daily_counts(clicks).persist()
     stores.daily.write(delta, batch_id)
     return delta
 
 
 def refresh_top3(changed: DataFrame, totals_store, batch_id: int, stores: AdStores, n: int = 3) -> None:
     """Re-rank every (day, area) with changed totals over its full running totals."""
-    groups = changed.select("date", "area").distinct()
+    groups = changed.select("date", "area")
     totals = totals_store.read(upto=batch_id)
     if totals is None:
         return
@@ -69,7 +69,7 @@ def refresh_top3(changed: DataFrame, totals_store, batch_id: int, stores: AdStor
 
 def refresh_area_daily(changed: DataFrame, totals_store, batch_id: int, stores: AdStores) -> None:
     """Re-sum over cities the (day, area, ad) totals touched by this batch."""
-    keys = changed.select("date", "area", "ad_id").distinct()
+    keys = changed.select("date", "area", "ad_id")
     totals = totals_store.read(upto=batch_id)
     if totals is None:
         return
