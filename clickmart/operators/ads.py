@@ -43,30 +43,39 @@ def with_parse(log: DataFrame) -> DataFrame:
     A message is valid if it is not null, has at least five fields when
     split on single spaces (an empty field from a doubled space counts),
     and fields 1, 4 and 5 are 64-bit decimal integers. Extra fields are
-    ignored.
+    ignored. The split and the integer tests are projected once each, so
+    every row is split one time.
     """
-    fields = F.split(F.col("value"), " ", -1)
-    ms = _int_field(F.get(fields, 0))
-    uid = _int_field(F.get(fields, 3))
-    ad_id = _int_field(F.get(fields, 4))
+    split = log.select("log_seq", "arrival_time", "value", F.split(F.col("value"), " ", -1).alias("_f"))
+    fields = split.select(
+        "log_seq",
+        "arrival_time",
+        "value",
+        F.size("_f").alias("_n"),
+        _int_field(F.get(F.col("_f"), 0)).alias("_ms"),
+        F.get(F.col("_f"), 1).alias("area"),
+        F.get(F.col("_f"), 2).alias("city"),
+        _int_field(F.get(F.col("_f"), 3)).alias("uid"),
+        _int_field(F.get(F.col("_f"), 4)).alias("ad_id"),
+    )
     valid = (
         F.col("value").isNotNull()
-        & (F.size(fields) >= 5)
-        & ms.isNotNull()
-        & uid.isNotNull()
-        & ad_id.isNotNull()
+        & (F.col("_n") >= 5)
+        & F.col("_ms").isNotNull()
+        & F.col("uid").isNotNull()
+        & F.col("ad_id").isNotNull()
     )
-    ts = F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(ms))
-    return log.select(
+    ts = F.when(F.abs(F.col("_ms")) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(F.col("_ms")))
+    return fields.select(
         "log_seq",
         "arrival_time",
         "value",
         F.coalesce(valid, F.lit(False)).alias("valid"),
         ts.alias("ts"),
-        F.get(fields, 1).alias("area"),
-        F.get(fields, 2).alias("city"),
-        uid.alias("uid"),
-        ad_id.alias("ad_id"),
+        "area",
+        "city",
+        "uid",
+        "ad_id",
     )
 
 
@@ -279,23 +288,23 @@ FROM ({USER_AD_DAILY_COUNTS_SQL})
 # ---------------------------------------------------------------- minutes and hours
 
 
-def _step_after(latest: Column, step_seconds: int) -> Column:
-    """Smallest multiple of ``step_seconds`` since the epoch strictly after ``latest``."""
-    step = step_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros(latest)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)) + F.lit(step))
-
-
 def trailing_window_end(clicks: DataFrame, time_col: str = "ts") -> Column:
-    """The refresh boundary after the latest click, as a scalar subquery."""
-    return _step_after(clicks.select(F.max(time_col)).scalar(), REFRESH_SECONDS)
+    """The refresh boundary after the latest click, in epoch microseconds.
+
+    The smallest multiple of 10 s strictly after the latest ``time_col``,
+    computed once as a scalar subquery.
+    """
+    step = REFRESH_SECONDS * MICROS_PER_SECOND
+    latest = F.unix_micros(F.max(time_col))
+    return clicks.select(latest - F.pmod(latest, F.lit(step)) + F.lit(step)).scalar()
 
 
 def in_trailing_window(
-    time_col: Column, end: Column, minutes: int = TRAILING_MINUTES
+    time_col: Column, end_micros: Column, minutes: int = TRAILING_MINUTES
 ) -> Column:
-    start = F.timestamp_micros(F.unix_micros(end) - F.lit(minutes * MICROS_PER_MINUTE))
-    return (time_col >= start) & (time_col < end)
+    """``end - minutes <= time < end`` with ``end`` in epoch microseconds."""
+    micros = F.unix_micros(time_col)
+    return (micros >= end_micros - F.lit(minutes * MICROS_PER_MINUTE)) & (micros < end_micros)
 
 
 def ad_minute_counts(clicks: DataFrame) -> DataFrame:
@@ -310,10 +319,11 @@ def last_hour_ad_minute_counts(
 ) -> DataFrame:
     """Per-(ad, minute) clicks with event time in ``[end - minutes, end)``.
 
-    ``end`` defaults to the first 10-second boundary after the latest click.
+    ``end`` (a timestamp) defaults to the first 10-second boundary after
+    the latest click.
     """
-    end = trailing_window_end(clicks) if end is None else end
-    return ad_minute_counts(clicks.where(in_trailing_window(F.col("ts"), end, minutes)))
+    end_micros = trailing_window_end(clicks) if end is None else F.unix_micros(end)
+    return ad_minute_counts(clicks.where(in_trailing_window(F.col("ts"), end_micros, minutes)))
 
 
 def render_minutes(minute_counts: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def refresh_last_hour(clicks: DataFrame, batch_id: int, stores: AdStores,
     if panes is None:
         return
     step = ads.REFRESH_SECONDS * MICROS_PER_SECOND
-    end = F.timestamp_micros(F.unix_micros(panes.select(F.max("pane")).scalar()) + F.lit(step))
-    recent = panes.where(ads.in_trailing_window(F.col("pane"), end, minutes))
+    end_micros = panes.select(F.unix_micros(F.max("pane")) + F.lit(step)).scalar()
+    recent = panes.where(ads.in_trailing_window(F.col("pane"), end_micros, minutes))
     per_minute = recent.groupBy("ad_id", utc_minute(F.col("pane")).alias("minute")).agg(
         F.sum("clicks").cast("bigint").alias("clicks")
     )
