@@ -90,22 +90,36 @@ def start_ingest(log: DataFrame, stores: AdStores, checkpoint: str,
     return _start(log, lambda b, i: steps.quarantine(b, i, stores), checkpoint, trigger, "ads_ingest")
 
 
+def _user_totals(log: DataFrame) -> DataFrame:
+    """Running (user, day, ad) totals kept in the streaming aggregate's state."""
+    return ads.user_ad_daily_counts(ads.parse_ad_log(log))
+
+
 def start_user_counts(log: DataFrame, stores: AdStores, checkpoint: str,
                       trigger: dict = FIVE_SECONDS) -> StreamingQuery:
-    """Durable (user, day, ad) click counters, incremented per batch."""
-    return _start(
-        log, lambda b, i: steps.count_users(_parsed(b), i, stores), checkpoint, trigger, "ads_user_counts"
-    )
+    """Durable (user, day, ad) click counters.
+
+    The counters are the state of a streaming aggregate, kept in the
+    checkpoint; each batch upserts the new totals of the keys it changed,
+    so a batch's work follows its own clicks, not the number of counters.
+    """
+    return _start(_user_totals(log), lambda b, i: stores.user_totals.write(b, i), checkpoint, trigger,
+                  "ads_user_counts", "update")
 
 
 def start_blacklist(log: DataFrame, stores: AdStores, checkpoint: str, threshold: int = ads.DEFAULT_BLACKLIST_THRESHOLD,
                     trigger: dict = FIVE_SECONDS) -> StreamingQuery:
-    """Counters plus an add-only blacklist of users above the threshold."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        delta = steps.count_users(_parsed(batch), batch_id, stores)
-        steps.update_blacklist(delta, batch_id, stores, threshold)
+    """Counters plus an add-only blacklist of users above the threshold.
+
+    Only keys changed by a batch can cross the threshold, and the
+    aggregate hands each batch exactly those keys with their new totals.
+    """
+    def run(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        stores.user_totals.write(changed, batch_id)
+        stores.blacklist.add(ads.blacklist_from_counts(changed, threshold), batch_id)
 
-    return _start(log, run, checkpoint, trigger, "ads_blacklist")
+    return _start(_user_totals(log), run, checkpoint, trigger, "ads_blacklist", "update")
 
 
 def start_area_city_daily(log: DataFrame, stores: AdStores, checkpoint: str,
@@ -246,7 +260,7 @@ def ads_log_ingest_stream(spark: SparkSession, source: str) -> DataFrame:
 
 def ads_user_counts_stream(spark: SparkSession, source: str) -> DataFrame:
     stores = replay(spark, source, "ads_user_counts", start_user_counts)
-    return _state(spark, stores.user_counts, "uid bigint, date date, ad_id bigint, clicks bigint")
+    return _state(spark, stores.user_totals, "uid bigint, date date, ad_id bigint, clicks bigint")
 
 
 def ads_blacklist_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -48,6 +48,7 @@ class AdStores:
         self.clicks = BatchLog(spark, f"{root}/clicks", CLICK_COLUMNS)
         self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_COLUMNS)
         self.user_counts = IncrementStore(spark, f"{root}/user_ad_counts", ["uid", "date", "ad_id"], ["clicks"], c)
+        self.user_totals = LatestValueStore(spark, f"{root}/user_ad_totals", ["uid", "date", "ad_id"], ["clicks"], c)
         self.blacklist = MemberSet(spark, f"{root}/blacklist", ["uid"], c)
         self.daily = IncrementStore(spark, f"{root}/area_city_ad_daily", ["date", "area", "city", "ad_id"], ["clicks"], c)
         self.daily_totals = LatestValueStore(spark, f"{root}/area_city_ad_daily_totals", ["date", "area", "city", "ad_id"], ["clicks"], c)

@@ -110,10 +110,14 @@ def test_sliding_and_last_hour_streams(spark, sf0001, batch_truth):
 def test_blacklist_and_ingest_streams(spark, sf0001, batch_truth):
     root = tempfile.mkdtemp(prefix="bl-")
     feed = os.path.join(root, "feed")
-    write_log_files(sf0001, feed, parts=3)
+    write_log_files(sf0001, feed, parts=3, last=1)
+    run(spark, feed, jobs.start_blacklist, os.path.join(root, "bl"), threshold=2)
+    write_log_files(sf0001, feed, parts=3, first=1)
     stores = run(spark, feed, jobs.start_blacklist, os.path.join(root, "bl"), threshold=2)
     assert rows(stores.blacklist.read()) == batch_truth["blacklist_2"]
-    assert rows(stores.user_counts.read()) == batch_truth["user_counts"]
+    assert rows(stores.user_totals.read()) == batch_truth["user_counts"]
+    stores = run(spark, feed, jobs.start_user_counts, os.path.join(root, "counts"))
+    assert rows(stores.user_totals.read()) == batch_truth["user_counts"]
     stores = run(spark, feed, jobs.start_ingest, os.path.join(root, "ingest"))
     assert rows(stores.clicks.read()) == batch_truth["clicks"]
 
