@@ -95,44 +95,40 @@ def _minute_bucket(action_time: Column, is_text: bool) -> Column:
     return F.substring(action_time, 1, 16) if is_text else utc_minute(action_time).cast("string")
 
 
-def page_transitions(
-    actions: DataFrame,
-    flow: Sequence[int] = DEFAULT_FLOW,
-    tiebreak: str = "action_id",
-) -> DataFrame:
-    """Jumps between consecutive flow pages inside time-ordered sessions.
+# Sessions with more actions than this (or than a 1/10,000 share of all
+# actions, whichever is larger) are ordered by the split method below.
+HOT_SESSION_ACTIONS = 100_000
+HOT_SESSION_SHARE = 10_000
+
+
+def _jumps_in_small_sessions(steps: DataFrame) -> DataFrame:
+    """Previous page by one window over each whole session."""
+    order = Window.partitionBy("session_id").orderBy("action_time", "_tb")
+    return steps.select(
+        F.lag("page_id", 1, 0).over(order).alias("from_page"),
+        F.col("page_id").alias("to_page"),
+        F.lit(1).cast("bigint").alias("weight"),
+    )
 
-    Within a session, actions are ordered by ``action_time`` then
-    ``tiebreak``; an action's previous page is that of the action before it,
-    or 0 for the session's first. Pages are paired before any page filter,
-    so a visit 1, 9, 2 has no 1-2 jump. One row per flow pair with jumps.
 
-    The ordering is done without sending a whole session to one task, since
-    a crawler session may hold a large share of all rows:
+def _jumps_in_hot_sessions(steps: DataFrame, is_text: bool) -> DataFrame:
+    """Previous page without sending a whole session to one task.
 
-    1. identical copies of an action (same id) are collapsed with a
-       map-side combine and carried as a weight: n copies in a row give
-       n - 1 jumps from the page to itself;
+    1. identical copies of an action (same id) are collapsed with a map-side
+       combine and carried as a weight: n copies in a row give n - 1 jumps
+       from the page to itself;
     2. previous pages are found within (session, minute) buckets;
     3. each bucket's first action takes the last page of the session's
-       previous non-empty bucket (or 0), found by a second window over
-       one summary row per (session, minute).
+       previous non-empty bucket (or 0), found by a second window over one
+       summary row per (session, minute).
     """
-    is_text = isinstance(actions.schema["action_time"].dataType, StringType)
     bucket = _minute_bucket(F.col("action_time"), is_text)
     distinct_actions = (
-        actions.select(
-            "session_id",
-            bucket.alias("bucket"),
-            "action_time",
-            F.col(tiebreak).alias("_tb"),
-            "page_id",
-        )
+        steps.select("session_id", bucket.alias("bucket"), "action_time", "_tb", "page_id")
         .groupBy("session_id", "bucket", "action_time", "_tb", "page_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .repartition("session_id", "bucket")
     )
-
     within = Window.partitionBy("session_id", "bucket").orderBy("action_time", "_tb")
     ordered = distinct_actions.withColumn("prev_page", F.lag("page_id").over(within))
     inner_jumps = ordered.where(F.col("prev_page").isNotNull()).select(
@@ -145,7 +141,6 @@ def page_transitions(
         F.col("page_id").alias("to_page"),
         (F.col("copies") - 1).cast("bigint").alias("weight"),
     )
-
     # The summary reads the same (session, bucket) partitions as the window,
     # so both use one shuffle and the summary needs no partial aggregate.
     position = F.struct("action_time", "_tb")
@@ -159,8 +154,39 @@ def page_transitions(
         F.col("first_page").alias("to_page"),
         F.lit(1).cast("bigint").alias("weight"),
     )
+    return inner_jumps.unionByName(repeat_jumps).unionByName(edge_jumps)
+
 
-    jumps = inner_jumps.unionByName(repeat_jumps).unionByName(edge_jumps)
+def page_transitions(
+    actions: DataFrame,
+    flow: Sequence[int] = DEFAULT_FLOW,
+    tiebreak: str = "action_id",
+    hot_session_actions: int = HOT_SESSION_ACTIONS,
+) -> DataFrame:
+    """Jumps between consecutive flow pages inside time-ordered sessions.
+
+    Within a session, actions are ordered by ``action_time`` then
+    ``tiebreak``; an action's previous page is that of the action before it,
+    or 0 for the session's first. Pages are paired before any page filter,
+    so a visit 1, 9, 2 has no 1-2 jump. One row per flow pair with jumps.
+
+    Most sessions are small and are ordered by one window over the session
+    (one shuffle). Sessions above ``max(hot_session_actions, total / 10,000)``
+    actions (a crawler, or an action re-loaded many times) go through
+    ``_jumps_in_hot_sessions``, which splits them into minute buckets. The
+    second bound caps the list of hot sessions at 10,000 ids, so it is
+    broadcast into the two joins that route the rows.
+    """
+    is_text = isinstance(actions.schema["action_time"].dataType, StringType)
+    steps = actions.select("session_id", "action_time", F.col(tiebreak).alias("_tb"), "page_id")
+    sizes = steps.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.select(F.sum("n")).scalar()
+    limit = F.greatest(F.lit(hot_session_actions).cast("bigint"),
+                       F.floor(total / F.lit(HOT_SESSION_SHARE)).cast("bigint"))
+    hot = F.broadcast(sizes.where(F.col("n") > limit).select("session_id"))
+    small = _jumps_in_small_sessions(steps.join(hot, "session_id", "left_anti"))
+    large = _jumps_in_hot_sessions(steps.join(hot, "session_id", "left_semi"), is_text)
+    jumps = small.unionByName(large)
     return (
         jumps.where(_is_flow_pair(F.col("from_page"), F.col("to_page"), flow))
         .groupBy("from_page", "to_page")

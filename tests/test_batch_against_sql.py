@@ -71,3 +71,14 @@ def test_known_results_at_sf001(spark, sf001):
     assert reports.leading_categories(spark, sf001).count() == 10
     assert reports.flow_conversion_to(spark, sf001).count() == 6
     assert reports.leading_sessions(spark, sf001).count() == 100
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_hot_session_path_matches_sql(spark, data_set):
+    from clickmart.operators import pages
+    from clickmart.sources import ShopTables
+
+    source = os.path.join(data_root(), data_set)
+    actions = ShopTables(spark, source).actions()
+    every_session_hot = pages.page_transitions(actions, hot_session_actions=1)
+    assert_matches_sql(every_session_hot, pages_sql.PAGE_TRANSITIONS_SQL, source)

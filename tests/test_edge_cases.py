@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clickmart.conditions import RunConditions
@@ -92,7 +94,7 @@ def test_top_sessions_ties_by_session_id(spark):
     assert sorted(r.session_id for r in got.collect()) == [f"s{i:02d}" for i in range(10)]
 
 
-def _jumps(spark, sessions, flow):
+def _jumps(spark, sessions, flow, hot=pages.HOT_SESSION_ACTIONS):
     rows = []
     n = 0
     for sid, visited in sessions.items():
@@ -100,15 +102,19 @@ def _jumps(spark, sessions, flow):
             n += 1
             rows.append(action(n, sid, page, f"10:{k // 60:02d}:{k % 60:02d}"))
     df = actions_df(spark, rows)
-    return {(r.from_page, r.to_page): r.jumps for r in pages.page_transitions(df, flow).collect()}
+    return {(r.from_page, r.to_page): r.jumps for r in pages.page_transitions(df, flow, hot_session_actions=hot).collect()}
 
 
-def test_transitions_pair_before_filtering(spark):
-    assert _jumps(spark, {"a": [1, 9, 2]}, [1, 2]) == {}
-    assert _jumps(spark, {"a": [1, 2]}, [0, 1, 2]) == {(0, 1): 1, (1, 2): 1}
+@pytest.mark.parametrize("hot", [pages.HOT_SESSION_ACTIONS, 1])
+def test_transitions_pair_before_filtering(spark, hot):
+    assert _jumps(spark, {"a": [1, 9, 2]}, [1, 2], hot) == {}
+    assert _jumps(spark, {"a": [1, 2]}, [0, 1, 2], hot) == {(0, 1): 1, (1, 2): 1}
+    long_visit = [1, 2, 3] * 70  # spans several minutes
+    assert _jumps(spark, {"a": long_visit, "b": [1, 2]}, [0, 1, 2, 3], hot) == {(0, 1): 2, (1, 2): 71, (2, 3): 70}
 
 
-def test_transitions_across_minute_buckets_and_copies(spark):
+@pytest.mark.parametrize("hot", [pages.HOT_SESSION_ACTIONS, 1])
+def test_transitions_across_minute_buckets_and_copies(spark, hot):
     rows = [
         action(1, "a", 1, "10:00:59"),
         action(2, "a", 2, "10:01:00"),    # first action of the next minute
@@ -118,7 +124,7 @@ def test_transitions_across_minute_buckets_and_copies(spark):
         action(5, "b", 3, "10:07:00"),    # another session at the same time
     ]
     got = {(r.from_page, r.to_page): r.jumps
-           for r in pages.page_transitions(actions_df(spark, rows), [0, 1, 2, 3, 3]).collect()}
+           for r in pages.page_transitions(actions_df(spark, rows), [0, 1, 2, 3, 3], hot_session_actions=hot).collect()}
     assert got == {(0, 1): 1, (1, 2): 1, (2, 3): 1, (3, 3): 2}
 
 

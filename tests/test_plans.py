@@ -64,8 +64,8 @@ def test_windows_have_partition_keys(spark, sf0001, report):
         assert not spec.startswith(("specifiedwindowframe", "ASC", "DESC")), line
 
 
-def test_page_transitions_scan_the_actions_once(spark, sf0001):
+def test_hot_sessions_are_routed_by_a_broadcast_list(spark, sf0001):
     df = reports.flow_page_transitions(spark, sf0001)
     df.collect()
     text = plan_text(df)
-    assert text.count("FileScan parquet") + text.count("Scan parquet") == 1 or "ReusedExchange" in text
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text
