@@ -36,8 +36,10 @@ class KeyedStore:
         keys: Sequence[str],
         values: Sequence[str],
         compact_every: int = 50,
+        prune_by: str | None = None,
     ) -> None:
         self.spark = spark
+        self.prune_by = prune_by
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
@@ -57,11 +59,12 @@ class KeyedStore:
     def _write_partition(self, df: DataFrame, path: str, column: str, value: int) -> None:
         if self._schema is None:
             self._schema = df.schema
+        columns = [column] + ([self.prune_by] if self.prune_by else [])
         (
             df.withColumn(column, F.lit(int(value)).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
+            .partitionBy(*columns)
             .parquet(path)
         )
 
@@ -73,8 +76,10 @@ class KeyedStore:
                 df = self.spark.read.parquet(path)
                 self._schema = StructType([f for f in df.schema.fields if f.name not in (BATCH, SNAPSHOT)])
                 return df
-            schema = StructType(list(self._schema.fields) + [StructField(column, LongType())])
-            return self.spark.read.schema(schema).parquet(path)
+            fields = [f for f in self._schema.fields if f.name != self.prune_by]
+            fields.append(StructField(column, LongType()))
+            fields += [f for f in self._schema.fields if f.name == self.prune_by]
+            return self.spark.read.schema(StructType(fields)).parquet(path)
         except AnalysisException:
             return None
 
@@ -111,14 +116,22 @@ class KeyedStore:
             deltas = deltas.where(F.col(BATCH) > F.lit(after))
         return deltas
 
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """Current state, or the state right after batch ``upto``; None if empty."""
+    def read(self, upto: int | None = None, only: list | None = None) -> DataFrame | None:
+        """Current state, or the state right after batch ``upto``; None if empty.
+
+        ``only`` restricts the read to these values of the ``prune_by``
+        column, which are partition folders, so other values are not read.
+        """
         snap_id = self._latest_snapshot(upto)
         parts = []
         if snap_id is not None:
             snap = self._read_dataset(self.snapshot_path, SNAPSHOT).where(F.col(SNAPSHOT) == F.lit(snap_id))
+            if only is not None:
+                snap = snap.where(F.col(self.prune_by).isin(only))
             parts.append(snap.withColumn(BATCH, F.col(SNAPSHOT)).drop(SNAPSHOT))
         deltas = self.rows(upto=upto, after=snap_id)
+        if deltas is not None and only is not None:
+            deltas = deltas.where(F.col(self.prune_by).isin(only))
         if deltas is not None:
             parts.append(deltas)
         if not parts:
@@ -149,8 +162,16 @@ class KeyedStore:
         return state.select(*self.keys, *self.values)
 
     def state_for(self, keys: DataFrame, upto: int | None = None) -> DataFrame | None:
-        """State restricted to the given key rows (a semi join on the keys)."""
-        state = self.read(upto)
+        """State restricted to the given key rows (a semi join on the keys).
+
+        With ``prune_by`` set, only the partitions of the values present in
+        ``keys`` are read; the distinct values of a batch (its event days)
+        are few and are fetched to plan that read.
+        """
+        only = None
+        if self.prune_by:
+            only = [r[0] for r in keys.select(self.prune_by).distinct().collect()]
+        state = self.read(upto, only)
         if state is None:
             return None
         return state.join(keys.select(*self.keys), self.keys, "left_semi")

@@ -47,7 +47,10 @@ class AdStores:
         c = compact_every
         self.clicks = BatchLog(spark, f"{root}/clicks", CLICK_COLUMNS)
         self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_COLUMNS)
-        self.user_counts = IncrementStore(spark, f"{root}/user_ad_counts", ["uid", "date", "ad_id"], ["clicks"], c)
+        # Partitioned also by event day: a batch's threshold check reads only
+        # the days its clicks fall on, not the whole history of counters.
+        self.user_counts = IncrementStore(spark, f"{root}/user_ad_counts", ["uid", "date", "ad_id"], ["clicks"], c,
+                                          prune_by="date")
         self.user_totals = LatestValueStore(spark, f"{root}/user_ad_totals", ["uid", "date", "ad_id"], ["clicks"], c)
         self.blacklist = MemberSet(spark, f"{root}/blacklist", ["uid"], c)
         self.daily = IncrementStore(spark, f"{root}/area_city_ad_daily", ["date", "area", "city", "ad_id"], ["clicks"], c)

@@ -172,3 +172,19 @@ def test_enforced_blacklist_drops_later_batches(spark, enforce, total):
     daily = stores.daily.read().collect()
     assert [(r.ad_id, r.clicks) for r in daily] == [(5, total)]
     assert [r.uid for r in stores.blacklist.read().collect()] == [1]
+
+
+def test_counter_reads_prune_to_the_batch_days(spark):
+    stores = AdStores(spark, tempfile.mkdtemp(prefix="prune-"), compact_every=2)
+    step = jobs.realtime_batch(stores, threshold=2)
+    day1, day2 = 1795341600000, 1795341600000 + 86_400_000  # 2026-11-22 and 11-23, 10:00 UTC
+    # Made-up click messages on two event days.
+    step(_log(spark, [f"{day1} X A 1 5"] * 2, 0), 0)
+    step(_log(spark, [f"{day2} X A 1 5"] * 2, 1), 1)
+    step(_log(spark, [f"{day2} X A 2 5"], 2), 2)
+    keys = spark.createDataFrame([(1, dt.date(2026, 11, 23), 5)], "uid long, date date, ad_id long")
+    state = stores.user_counts.state_for(keys)
+    assert [(r.uid, r.date, r.clicks) for r in state.collect()] == [(1, dt.date(2026, 11, 23), 2)]
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert sorted(r.uid for r in stores.blacklist.read().collect()) == []
