@@ -79,7 +79,15 @@ class KeyedStore:
             fields = [f for f in self._schema.fields if f.name != self.prune_by]
             fields.append(StructField(column, LongType()))
             fields += [f for f in self._schema.fields if f.name == self.prune_by]
-            return self.spark.read.schema(StructType(fields)).parquet(path)
+            # Read through the partition folders: a store folder written only
+            # by empty batches has none, and then counts as empty. Reading it
+            # as a plain folder would fix an empty partition layout that no
+            # longer matches once a later batch adds a partition.
+            return (
+                self.spark.read.schema(StructType(fields))
+                .option("basePath", path)
+                .parquet(f"{path}/{column}=*")
+            )
         except AnalysisException:
             return None
 

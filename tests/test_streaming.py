@@ -36,7 +36,8 @@ def write_log_files(source: str, folder: str, parts: int, first: int = 0, last:
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    # A store that has received no rows reads as None.
+    return [] if df is None else sorted(tuple(r) for r in df.collect())
 
 
 def run(spark, folder, start, root, **kwargs):
@@ -187,4 +188,4 @@ def test_counter_reads_prune_to_the_batch_days(spark):
     assert [(r.uid, r.date, r.clicks) for r in state.collect()] == [(1, dt.date(2026, 11, 23), 2)]
     plan = state._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    assert sorted(r.uid for r in stores.blacklist.read().collect()) == []
+    assert rows(stores.blacklist.read()) == []
