@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import mixing, sharding, token_counts, toxicity
+from clickmart.llm import decontamination, mixing, personal_data, sharding, token_counts, toxicity
 from clickmart.llm.common import read_table
 
 
@@ -40,3 +40,19 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, source, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data of every document: strict counts and checksum, and all spans."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_judge(docs))
+    counts = [personal_data.kind_count(F.col("strict"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(personal_data.span_list(F.col("strict")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def document_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Benchmark items of which at least half is found in a document, in any order."""
+    return decontamination.leaked_items(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
