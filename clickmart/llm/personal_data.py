@@ -24,17 +24,19 @@ from clickmart.llm.common import free_name
 KINDS = ["email", "ip", "card", "phone"]
 
 # Each pattern starts only where a maximal run starts, so a long text takes
-# linear time. \G allows a start right behind the previous match.
+# linear time; looking back after the first digit keeps texts without digits
+# cheap. \G allows a start right behind the previous match.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9])"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
+CARD = r"[0-9](?<![0-9]{2})(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-# High-recall generators: the kind a proposal would have, and its pattern.
+# High-recall generators: the kind a proposal would have, what a text must hold
+# for any, and the pattern.
 GENERATORS = [
-    ("phone", r"(?<![0-9])[+(]?[0-9][0-9\x20().-]{5,30}[0-9](?![0-9])"),
-    ("card", r"(?<![0-9])[0-9]{4}(?:[\x20._-]?[0-9]{4}){2}[\x20._-]?[0-9]{1,7}(?![0-9])"),
-    ("email", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\s?[(\[{]\s?at\s?[)\]}]\s?[A-Za-z0-9-]++(?:\s?[(\[{.]\s?(?:dot\s?[)\]}]\s?)?[A-Za-z0-9-]++)++"),
+    ("phone", "[0-9]{2}", r"[+(0-9](?<![0-9]{2})[0-9\x20().-]{6,31}(?<=[0-9])(?![0-9])"),
+    ("card", "[0-9]{4}", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[\x20._-]?[0-9]{4}){2}[\x20._-]?[0-9]{1,7}(?![0-9])"),
+    ("email", r"[(\[{]\s?at\s?[)\]}]", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\s?[(\[{]\s?at\s?[)\]}]\s?[A-Za-z0-9-]++(?:\s?[(\[{.]\s?(?:dot\s?[)\]}]\s?)?[A-Za-z0-9-]++)++"),
 ]
 CONTEXT = 24
 SPAN = "struct<start:int,end:int,match:string>"
@@ -113,7 +115,9 @@ def proposals(text: Column) -> Column:
         return describe
 
     return F.concat(*(
-        F.transform(located(text, pattern), described(kind)) for kind, pattern in GENERATORS))
+        F.transform(F.when(text.rlike(hint), located(text, pattern)).otherwise(F.array().cast(f"array<{SPAN}>")),
+                    described(kind))
+        for kind, hint, pattern in GENERATORS))
 
 
 def overlaps(span: Column, others: Column) -> Column:
