@@ -14,41 +14,20 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import CACHED_WORDS, gram_codes
+from clickmart.llm.common import gram_codes, text_groups, word_codes
 
 # Words of benchmark text that one block may hold (about 50 MB in a task).
 BLOCK_WORDS = 1_000_000
 
 
-class PlainWordCodes(dict):
-    """Codes of words without case and punctuation; 0 for bare punctuation."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        plain = "".join(filter(str.isalnum, word))
-        code = self[word] = xxhash.xxh3_64_intdigest(plain) or 1 if plain else 0
-        return code
-
-
-_PLAIN = PlainWordCodes()
-
-
-def plain_codes(text: str | None) -> np.ndarray:
-    words = (text or "").lower().split()
-    codes = np.fromiter(map(_PLAIN.__getitem__, words), np.uint64, len(words))
-    return codes[codes != 0]
-
-
 def tile(runs: list[tuple[int, int, int]], least: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of common runs (length, place in document, place in item).
 
@@ -84,7 +63,8 @@ class ItemBlock:
 
     def __init__(self, keys: list, texts: list[str], run_words: int, coverage: float):
         self.keys, self.run_words, self.coverage = keys, run_words, coverage
-        codes = [plain_codes(text) for text in texts]
+        found, starts = word_codes([text.encode() for text in texts], plain=True)
+        codes = [found[a:b] for a, b in zip(starts, starts[1:], strict=False)]
         self.lengths = [len(c) for c in codes]
         grams = [gram_codes(c, run_words) for c in codes]
         items = np.repeat(np.arange(len(keys)), [len(g) for g in grams])
@@ -93,15 +73,21 @@ class ItemBlock:
         order = np.argsort(self.grams, kind="stable")
         self.grams, self.items, self.places = self.grams[order], items[order], places[order]
 
-    def leaks(self, text: str | None) -> list[tuple]:
-        """(item, tiles, covered words, coverage) of the items that leak into a text."""
-        seeds = gram_codes(plain_codes(text), self.run_words)
-        if not len(seeds) or not len(self.grams):
-            return []
-        first = np.searchsorted(self.grams, seeds, "left")
-        hits = np.flatnonzero(self.grams[np.minimum(first, len(self.grams) - 1)] == seeds)
-        if not len(hits):
-            return []
+    def search(self, texts: Iterable[str | None]) -> Iterator[list[tuple]]:
+        """For each text, (item, tiles, covered words, coverage) of the items that leak into it."""
+        for group in text_groups(texts):
+            codes, starts = word_codes(group, plain=True)
+            seeds = gram_codes(codes, self.run_words)
+            first = np.searchsorted(self.grams, seeds, "left")
+            hits = np.flatnonzero(np.append(self.grams, 0)[first] == seeds) if len(self.grams) else np.empty(0, int)
+            bounds = np.searchsorted(hits, starts)
+            for k, (begin, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
+                own = hits[begin:end]
+                own = own[own + self.run_words <= starts[k + 1]]
+                yield self.tiled(seeds, first, own) if len(own) else []
+
+    def tiled(self, seeds: np.ndarray, first: np.ndarray, hits: np.ndarray) -> list[tuple]:
+        """The items that leak into one text, whose common fingerprints are at ``hits``."""
         last = np.searchsorted(self.grams, seeds[hits], "right")
         shared: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for at, begin, end in zip(hits.tolist(), first[hits].tolist(), last.tolist(), strict=True):
@@ -155,8 +141,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, run_words: int = 5, cove
 
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(doc, *leak) for doc, text in zip(batch[key], batch["text"], strict=True)
-                        for leak in shared.value.leaks(text)]
+                rows = [(doc, *leak) for doc, leaks in zip(batch[key], shared.value.search(batch["text"]), strict=True)
+                        for leak in leaks]
                 yield pd.DataFrame(rows, columns=[key, item_key, "tiles", "covered", "coverage"])
 
         return docs.select(key, "text").filter("text IS NOT NULL").mapInPandas(find, schema)
@@ -172,7 +158,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = 5, cov
 
         @F.pandas_udf("boolean")
         def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            return pd.Series([not shared.value.leaks(text) for text in texts], dtype=bool)
+            return pd.Series([not leaks for leaks in shared.value.search(texts)], dtype=bool)
 
         docs = docs.filter(clean("text"))
     return docs

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import decontamination, mixing, personal_data, sharding, token_counts, toxicity
+from clickmart.llm import decontamination, mixing, personal_data, sharding, shingle_join, token_counts, toxicity
 from clickmart.llm.common import read_table
 
 
@@ -29,6 +29,11 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def held_out_document() -> Column:
+    """Whether a document's labels only serve to measure accuracy."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+
+
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels.
 
@@ -36,7 +41,7 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     from all fitting, so accuracy can be measured on them.
     """
     docs = read_table(spark, source, "documents")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    held_out = held_out_document()
     model = toxicity.fit_toxicity(docs, read_table(spark, source, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
@@ -56,3 +61,8 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Benchmark items of which at least half is found in a document, in any order."""
     return decontamination.leaked_items(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+
+
+def document_near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Components of documents that share 90 % of their three-word shingles."""
+    return shingle_join.join_similar(read_table(spark, source, "documents"), length=3, threshold=90)
