@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.common import gram_codes, text_groups, word_codes
@@ -150,15 +151,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, run_words: int = 5, cove
     return reduce(DataFrame.unionByName, map(search, item_blocks(benchmark, run_words, coverage, item_key)))
 
 
+def free_of(shared: Broadcast) -> Callable[[str], Column]:
+    """Whether no item of a shared block leaks into a text."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not leaks for leaks in shared.value.search(texts)], dtype=bool)
+
+    return clean
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, run_words: int = 5, coverage: float = 0.5,
                   item_key: str = "item_id") -> DataFrame:
     """The documents into which no benchmark item leaks, with all their columns."""
     for block in item_blocks(benchmark, run_words, coverage, item_key):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            return pd.Series([not leaks for leaks in shared.value.search(texts)], dtype=bool)
-
-        docs = docs.filter(clean("text"))
+        docs = docs.filter(free_of(docs.sparkSession.sparkContext.broadcast(block))("text"))
     return docs
