@@ -15,6 +15,7 @@ of at least a threshold. The join is exact and runs in these steps:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,19 +111,22 @@ class SignatureTree:
                 waiting.append((level + 1, left[keep], right[keep]))
 
 
-def linked(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all pairs at or above the threshold do.
+def link_members(sets: list[np.ndarray], members: np.ndarray, root: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+    """Link the members of one group, given by their places in ``sets``.
 
-    Pairs already connected by other links aren't looked at again.
+    ``root`` holds the component of every set and is kept up to date. Pairs
+    that other links already connect aren't looked at again, so the links
+    connect the same sets as all pairs at or above the threshold do.
     """
+    if (root[members] == root[members[0]]).all():
+        return []
     # Neighbours in size and smallest shingle share a subtree.
-    order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), int(sets[k][0])))
-    sets = [sets[k] for k in order]
-    tree = SignatureTree(sets, threshold)
-    root = np.arange(len(sets))
+    members = np.array(sorted(members, key=lambda k: (len(sets[k]), int(sets[k][0]))))
+    tree = SignatureTree([sets[k] for k in members], threshold)
     links = []
     for left, right in tree.pairs():
-        while len(left):
+        left, right = members[left], members[right]
+        while True:
             apart = root[left] != root[right]
             left, right = left[apart], right[apart]
             if not len(left):
@@ -130,7 +134,7 @@ def linked(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
             a, b = int(left[0]), int(right[0])
             if tree.exact or 100 * (both := len(np.intersect1d(sets[a], sets[b], assume_unique=True))) >= \
                     threshold * (len(sets[a]) + len(sets[b]) - both):
-                links.append((order[a], order[b]))
+                links.append((a, b))
                 root[root == root[b]] = root[a]
             left, right = left[1:], right[1:]
     return links
@@ -204,32 +208,53 @@ def class_links(docs: DataFrame, classes: DataFrame, length: int, threshold: int
                 .filter("group < most").select("shingle", "group"))
     members = written(firsts.join(meetings, "shingle").select("group", "class").distinct(), "shingle-join-groups")
 
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    # A unit is a group, or a pair of blocks of a large group.
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (members.join(members.groupBy("group").agg(F.count("*").alias("members")), "group")
-              .withColumn("blocks", blocks).select("group", "class", own.alias("own"), other.alias("other"))
-              .select("group", "class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    units = (members.join(sizes, "group").select("group", "class", own.alias("own"), other.alias("other"))
+             .select("group", "class", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("unit")))
+
+    # Groups with common members are compared in one place, so that a text is
+    # sent once and not once for each of its groups.
+    near = neighbourhoods(members)
+    crowds = (members.join(near, "group").groupBy("near")
+              .agg(F.ceil(F.approx_count_distinct("class") / BLOCK_MEMBERS).cast("int").alias("parts")))
+    packs = max(1, members.select("class").distinct().count() * 4_000 // PACKED_BYTES)
+    place = F.pmod(F.xxhash64("near", F.pmod("unit", F.greatest("parts", F.lit(1)))), F.lit(packs))
+    placed = (units.join(near, "group").join(crowds, "near").select(place.alias("pack"), "class", "unit")
+              .groupBy("pack", "class").agg(F.collect_set("unit").alias("units")))
 
     # One text stands for each class that meets another.
     stand_ins = (classes.filter("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("key"))
                  .join(members.select("class").distinct(), "class", "left_semi"))
-    texts = docs.select(F.col(key).alias("key"), "text").join(stand_ins, "key")
-    packs = max(1, int((placed.count() * 4_000) // PACKED_BYTES))
-    pack = F.pmod(F.xxhash64("group", "low", "high"), F.lit(packs)).alias("pack")
+    texts = docs.select(F.col(key).alias("key"), "text").join(stand_ins, "key").select("class", "text")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        for _, rows in frame.groupby(["group", "low", "high"], sort=False):
-            sets = list(shingle_sets(rows["text"], length))
-            names = [class_of(s) for s in sets]
-            known = dict(zip(names, sets, strict=True))
-            kept = [name for name in rows["class"].unique() if name in known]
-            links += [(kept[a], kept[b]) for a, b in linked([known[name] for name in kept], threshold)]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    return (placed.join(texts, "class").select(pack, "group", "low", "high", "class", "text")
-            .groupBy("pack").applyInPandas(compare, "a long, b long"))
+        sets, names, units = [], [], defaultdict(list)
+        for name, codes, own in zip(frame["class"], shingle_sets(frame["text"], length), frame["units"], strict=True):
+            # Rows that repeat a key bring texts of other classes along.
+            if class_of(codes) == name:
+                for unit in own:
+                    units[unit].append(len(sets))
+                sets.append(codes)
+                names.append(name)
+        root, links = np.arange(len(sets)), []
+        for members in sorted(set(map(tuple, units.values())), key=len, reverse=True):
+            links += link_members(sets, np.array(members), root, threshold)
+        return pd.DataFrame([(names[a], names[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+
+    return placed.join(texts, "class").groupBy("pack").applyInPandas(compare, "a long, b long")
+
+
+def neighbourhoods(members: DataFrame) -> DataFrame:
+    """For each group, the least group within two steps over common members."""
+    near = members.select("group", "class", F.col("group").alias("near"))
+    for _ in range(2):
+        by_class = near.groupBy("class").agg(F.min("near").alias("near"))
+        by_group = members.join(by_class, "class").groupBy("group").agg(F.min("near").alias("near"))
+        near = members.join(by_group, "group")
+    return written(by_group, "shingle-join-near")
 
 
 def join_similar(docs: DataFrame, length: int = 5, threshold: int = 80, key: str = "doc_id") -> DataFrame:
