@@ -9,7 +9,8 @@ of at least a threshold. The join is exact and runs in these steps:
    that list the same shingle meet in the group of that shingle's least class.
 3. In each group a signature tree holds, per node, the OR of its members'
    shingle bitmaps and the range of their sizes. A traversal of pairs of nodes
-   drops every pair whose largest possible overlap is too small.
+   drops every pair whose largest possible overlap is too small. It runs on
+   coarse bitmaps first, and on the texts' own shingles for what is left.
 4. The links found are joined into components.
 """
 
@@ -56,23 +57,10 @@ def overlap_needed(total, threshold: int):
 class SignatureTree:
     """Bitmaps and size ranges of sets, level by level; the last level is the sets."""
 
-    def __init__(self, sets: list[np.ndarray], threshold: int):
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, spare: np.ndarray, threshold: int):
+        """``spare`` counts the shingles of each set that could overlap without a bit of their own."""
         self.threshold = threshold
-        self.sizes = np.array([len(s) for s in sets])
-        # Only shingles of two or more sets can overlap, so only they get bits.
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rank = np.cumsum(count > 1) - 1
-        shared = count[column] > 1
-        owner, column = owner[shared], rank[column[shared]]
-        width = min(BITMAP_WORDS, max(1, -(-(int(rank[-1]) + 1) // 64)))
-        self.exact = rank[-1] < width * 64
-        column = column % (width * 64)
-        bits = np.zeros((len(sets), width), np.uint64)
-        np.bitwise_or.at(bits, (owner, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
-        # Shingles that share a bit with another of the same set.
-        spare = np.bincount(owner, minlength=len(sets)) - np.bitwise_count(bits).sum(1).astype(int)
-        self.levels = [(bits, self.sizes, self.sizes, spare)]
+        self.levels = [(bits, sizes, sizes, spare)]
         while len(self.levels[0][0]) > FANOUT:
             bits, low, high, spare = self.levels[0]
             at = np.arange(0, len(bits), FANOUT)
@@ -111,6 +99,51 @@ class SignatureTree:
                 waiting.append((level + 1, left[keep], right[keep]))
 
 
+def sketch(codes: np.ndarray) -> np.ndarray:
+    """A set's bitmap with at least two bits for each shingle, a power of two in all."""
+    width = 1 << max(0, int(len(codes) - 1) // 32).bit_length()
+    bits = np.zeros(width * 64, np.uint8)
+    bits[(codes >> np.uint64(20)) % np.uint64(width * 64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def with_partner(sketches: list[np.ndarray], sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """Which sets may have a linked partner, by their bitmaps and sizes alone.
+
+    Linked sets have sizes, and so widths, that differ by a factor of two at
+    most. Each width is compared with itself and the next, folded in half.
+    """
+    found = np.zeros(len(sizes), bool)
+    widths = np.array([len(bits) for bits in sketches])
+    for width in np.unique(widths):
+        near = np.flatnonzero((widths == width) | (widths == 2 * width))
+        near = near[np.argsort(sizes[near], kind="stable")]
+        bits = np.stack([sketches[k] if widths[k] == width else sketches[k][:width] | sketches[k][width:] for k in near])
+        tree = SignatureTree(bits, sizes[near], sizes[near] - np.bitwise_count(bits).sum(1).astype(int), threshold)
+        for left, right in tree.pairs():
+            found[near[left]] = found[near[right]] = True
+    return found
+
+
+def shared_bitmaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Bitmaps over the shingles that two or more of the sets hold, and their spare counts.
+
+    The last value tells whether every such shingle has a bit of its own, so
+    that common bits are the exact overlap.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.cumsum(count > 1) - 1
+    shared = count[column] > 1
+    owner, column = owner[shared], rank[column[shared]]
+    width = min(BITMAP_WORDS, max(1, -(-(int(rank[-1]) + 1) // 64)))
+    column = column % (width * 64)
+    bits = np.zeros((len(sets), width), np.uint64)
+    np.bitwise_or.at(bits, (owner, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
+    spare = np.bincount(owner, minlength=len(sets)) - np.bitwise_count(bits).sum(1).astype(int)
+    return bits, spare, bool(rank[-1] < width * 64)
+
+
 def link_members(sets: list[np.ndarray], members: np.ndarray, root: np.ndarray, threshold: int) -> list[tuple[int, int]]:
     """Link the members of one group, given by their places in ``sets``.
 
@@ -122,7 +155,8 @@ def link_members(sets: list[np.ndarray], members: np.ndarray, root: np.ndarray,
         return []
     # Neighbours in size and smallest shingle share a subtree.
     members = np.array(sorted(members, key=lambda k: (len(sets[k]), int(sets[k][0]))))
-    tree = SignatureTree([sets[k] for k in members], threshold)
+    bits, spare, exact = shared_bitmaps([sets[k] for k in members])
+    tree = SignatureTree(bits, np.array([len(sets[k]) for k in members]), spare, threshold)
     links = []
     for left, right in tree.pairs():
         left, right = members[left], members[right]
@@ -132,7 +166,7 @@ def link_members(sets: list[np.ndarray], members: np.ndarray, root: np.ndarray,
             if not len(left):
                 break
             a, b = int(left[0]), int(right[0])
-            if tree.exact or 100 * (both := len(np.intersect1d(sets[a], sets[b], assume_unique=True))) >= \
+            if exact or 100 * (both := len(np.intersect1d(sets[a], sets[b], assume_unique=True))) >= \
                     threshold * (len(sets[a]) + len(sets[b]) - both):
                 links.append((a, b))
                 root[root == root[b]] = root[a]
@@ -141,16 +175,16 @@ def link_members(sets: list[np.ndarray], members: np.ndarray, root: np.ndarray,
 
 
 def set_classes(docs: DataFrame, length: int, key: str) -> DataFrame:
-    """Key, size of the shingle set and its 64-bit class (null for an empty set)."""
+    """Key, size of the shingle set, its 64-bit class (null for an empty set) and bitmap."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(len(s), class_of(s)) for s in shingle_sets(batch["text"], length)]
-            yield pd.DataFrame({"key": batch["key"], "n_shingles": [n for n, _ in sets],
-                                "class": pd.array([c for _, c in sets], "Int64")})
+            sets = [(len(s), class_of(s), sketch(s).tobytes()) for s in shingle_sets(batch["text"], length)]
+            yield pd.DataFrame({"key": batch["key"], "n_shingles": [n for n, _, _ in sets],
+                                "class": pd.array([c for _, c, _ in sets], "Int64"), "bits": [b for _, _, b in sets]})
 
     kind = dict(docs.dtypes)[key]
-    return docs.select(F.col(key).alias("key"), "text").mapInPandas(measure, f"key {kind}, n_shingles long, class long")
+    return docs.select(F.col(key).alias("key"), "text").mapInPandas(measure, f"key {kind}, n_shingles long, class long, bits binary")
 
 
 def class_of(codes: np.ndarray) -> int | None:
@@ -208,12 +242,26 @@ def class_links(docs: DataFrame, classes: DataFrame, length: int, threshold: int
                 .filter("group < most").select("shingle", "group"))
     members = written(firsts.join(meetings, "shingle").select("group", "class").distinct(), "shingle-join-groups")
 
-    # A unit is a group, or a pair of blocks of a large group.
+    # Large groups are cut into pairs of blocks, which are groups of their own.
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    units = (members.join(sizes, "group").select("group", "class", own.alias("own"), other.alias("other"))
-             .select("group", "class", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("unit")))
+    blocks = (members.join(sizes, "group").select("group", "class", own.alias("own"), other.alias("other"))
+              .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "class"))
+
+    def screen(frame: pd.DataFrame) -> pd.DataFrame:
+        kept = [rows.loc[with_partner([np.frombuffer(b, np.uint64) for b in rows["bits"]],
+                                      rows["n_shingles"].to_numpy(), threshold), ["group", "class"]]
+                for _, rows in frame.groupby("group", sort=False)]
+        return pd.concat(kept)
+
+    # Most classes meet by chance. Bitmaps, which are far smaller than texts,
+    # tell them apart before any text is sent.
+    sketches = classes.filter("class IS NOT NULL").groupBy("class").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    packs = max(1, members.count() * 300 // PACKED_BYTES)
+    members = written(blocks.join(sketches, "class").withColumn("pack", F.pmod(F.xxhash64("group"), F.lit(packs)))
+                      .groupBy("pack").applyInPandas(screen, "group long, class long"), "shingle-join-screened")
 
     # Groups with common members are compared in one place, so that a text is
     # sent once and not once for each of its groups.
@@ -221,9 +269,9 @@ def class_links(docs: DataFrame, classes: DataFrame, length: int, threshold: int
     crowds = (members.join(near, "group").groupBy("near")
               .agg(F.ceil(F.approx_count_distinct("class") / BLOCK_MEMBERS).cast("int").alias("parts")))
     packs = max(1, members.select("class").distinct().count() * 4_000 // PACKED_BYTES)
-    place = F.pmod(F.xxhash64("near", F.pmod("unit", F.greatest("parts", F.lit(1)))), F.lit(packs))
-    placed = (units.join(near, "group").join(crowds, "near").select(place.alias("pack"), "class", "unit")
-              .groupBy("pack", "class").agg(F.collect_set("unit").alias("units")))
+    place = F.pmod(F.xxhash64("near", F.pmod("group", F.greatest("parts", F.lit(1)))), F.lit(packs))
+    placed = (members.join(near, "group").join(crowds, "near").select(place.alias("pack"), "class", "group")
+              .groupBy("pack", "class").agg(F.collect_set("group").alias("groups")))
 
     # One text stands for each class that meets another.
     stand_ins = (classes.filter("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("key"))
@@ -231,16 +279,16 @@ def class_links(docs: DataFrame, classes: DataFrame, length: int, threshold: int
     texts = docs.select(F.col(key).alias("key"), "text").join(stand_ins, "key").select("class", "text")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        sets, names, units = [], [], defaultdict(list)
-        for name, codes, own in zip(frame["class"], shingle_sets(frame["text"], length), frame["units"], strict=True):
+        sets, names, groups = [], [], defaultdict(list)
+        for name, codes, own in zip(frame["class"], shingle_sets(frame["text"], length), frame["groups"], strict=True):
             # Rows that repeat a key bring texts of other classes along.
             if class_of(codes) == name:
-                for unit in own:
-                    units[unit].append(len(sets))
+                for group in own:
+                    groups[group].append(len(sets))
                 sets.append(codes)
                 names.append(name)
         root, links = np.arange(len(sets)), []
-        for members in sorted(set(map(tuple, units.values())), key=len, reverse=True):
+        for members in sorted(set(map(tuple, groups.values())), key=len, reverse=True):
             links += link_members(sets, np.array(members), root, threshold)
         return pd.DataFrame([(names[a], names[b]) for a, b in links], columns=["a", "b"], dtype="int64")
 
