@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import decontamination, mixing, personal_data, sharding, shingle_join, token_counts, toxicity
+from clickmart.llm import (
+    decontamination,
+    mixing,
+    personal_data,
+    repeated_passages,
+    sharding,
+    shingle_join,
+    token_counts,
+    toxicity,
+)
 from clickmart.llm.common import read_table
 
 
@@ -66,3 +75,9 @@ def document_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Components of documents that share 90 % of their three-word shingles."""
     return shingle_join.join_similar(read_table(spark, source, "documents"), length=3, threshold=90)
+
+
+def document_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without 13-word passages of earlier ones."""
+    left = repeated_passages.remove_repeats(read_table(spark, source, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
