@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.llm import (
     decontamination,
     mixing,
+    neighbours,
     personal_data,
     repeated_passages,
     sharding,
@@ -81,3 +82,9 @@ def document_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without 13-word passages of earlier ones."""
     left = repeated_passages.remove_repeats(read_table(spark, source, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, source, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
