@@ -21,9 +21,10 @@ from clickmart.functions import (
 from clickmart.functions.timeparts import MICROS_PER_MINUTE, MICROS_PER_SECOND
 
 # A decimal integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Epoch milliseconds whose microsecond value still fits a timestamp.
-MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# Epoch milliseconds whose microsecond value fits a timestamp, with two days
+# of room for the ends of windows. Clicks beyond it are valid but have no time.
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775 - 2 * 86_400_000
 
 CLICK_COLUMNS = ("log_seq", "arrival_time", "ts", "area", "city", "uid", "ad_id")
 REJECT_COLUMNS = ("log_seq", "arrival_time", "value")
@@ -65,7 +66,7 @@ def with_parse(log: DataFrame) -> DataFrame:
         & F.col("uid").isNotNull()
         & F.col("ad_id").isNotNull()
     )
-    ts = F.when(F.abs(F.col("_ms")) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(F.col("_ms")))
+    ts = F.when(F.col("_ms").between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(F.col("_ms")))
     return fields.select(
         "log_seq",
         "arrival_time",

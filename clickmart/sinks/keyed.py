@@ -94,11 +94,13 @@ class KeyedStore:
     def _snapshot_ids(self) -> list[int]:
         # Listed once per store object (one small job after a restart), then
         # kept up to date by compact().
+        # Only finished snapshots count: one cut short lacks its mark.
         if self._snapshots is None:
-            snaps = self._read_dataset(self.snapshot_path, SNAPSHOT)
-            self._snapshots = [] if snaps is None else sorted(
-                int(r[0]) for r in snaps.select(SNAPSHOT).distinct().collect()
-            )
+            try:
+                marks = self.spark.read.parquet(f"{self.snapshot_path}-finished").distinct().collect()
+            except AnalysisException:
+                marks = []
+            self._snapshots = sorted(int(mark[0]) for mark in marks)
         return self._snapshots
 
     def _latest_snapshot(self, upto: int | None) -> int | None:
@@ -161,6 +163,8 @@ class KeyedStore:
             self._write_partition(
                 self.snapshot_state(state), self.snapshot_path, SNAPSHOT, batch_id
             )
+            mark = self.spark.range(batch_id, batch_id + 1, numPartitions=1)
+            mark.write.mode("append").parquet(f"{self.snapshot_path}-finished")
             ids = self._snapshot_ids()
             if batch_id not in ids:
                 ids.append(batch_id)

@@ -7,6 +7,8 @@ running a batch again produces the same partitions.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,30 @@ from clickmart.operators import ads
 from clickmart.streaming.stores import AdStores
 
 
+_held = threading.local()
+
+
+def hold(frame: DataFrame) -> DataFrame:
+    """Keep a table in memory until ``release``, which ends the batch."""
+    if not hasattr(_held, "frames"):
+        _held.frames = []
+    _held.frames.append(frame.persist())
+    return frame
+
+
+def release() -> None:
+    """Drop what the batch running on this thread holds, and nothing else."""
+    for frame in getattr(_held, "frames", []):
+        frame.unpersist()
+    _held.frames = []
+
+
 def quarantine(batch: DataFrame, batch_id: int, stores: AdStores) -> DataFrame:
     """Split the batch's messages into typed clicks and rejects; store both.
 
     Returns the batch's clicks, kept in memory for the steps that follow.
     """
-    parsed = ads.with_parse(batch).persist()
+    parsed = hold(ads.with_parse(batch))
     clicks = parsed.where(F.col("valid")).select(*ads.CLICK_COLUMNS)
     stores.clicks.write(clicks, batch_id)
     stores.rejects.write(parsed.where(~F.col("valid")).select(*ads.REJECT_COLUMNS), batch_id)
@@ -38,7 +58,7 @@ def enforce_blacklist(clicks: DataFrame, batch_id: int, stores: AdStores) -> Dat
 
 def count_users(clicks: DataFrame, batch_id: int, stores: AdStores) -> DataFrame:
     """Increment the (user, day, ad) counters by this batch's clicks."""
-    delta = ads.user_ad_daily_counts(clicks).persist()
+    delta = hold(ads.user_ad_daily_counts(clicks))
     stores.user_counts.write(delta, batch_id)
     return delta
 
@@ -52,7 +72,7 @@ def update_blacklist(delta: DataFrame, batch_id: int, stores: AdStores, threshol
 
 def count_daily(clicks: DataFrame, batch_id: int, stores: AdStores) -> DataFrame:
     """Increment the daily (area, city, ad) totals by this batch's clicks."""
-    delta = ads.area_city_ad_daily_counts(clicks).persist()
+    delta = hold(ads.area_city_ad_daily_counts(clicks))
     stores.daily.write(delta, batch_id)
     return delta
 

@@ -41,7 +41,10 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schemas.ADS_LOG).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    # The path may be in any file system that Spark reads; a missing log raises.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(folder).isDirectory():
         return reader.load(path)
     return reader.option("pathGlobFilter", "ads_log.parquet").load(source)
 
@@ -61,11 +64,10 @@ def read_log_files(spark: SparkSession, path: str, max_files_per_trigger: int |
 def _start(df: DataFrame, fn: BatchFn, checkpoint: str, trigger: dict, name: str,
            output_mode: str = "append") -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         try:
             fn(batch, batch_id)
         finally:
-            spark.catalog.clearCache()
+            steps.release()
 
     return (
         df.writeStream.queryName(name)
@@ -115,7 +117,7 @@ def start_blacklist(log: DataFrame, stores: AdStores, checkpoint: str, threshold
     aggregate hands each batch exactly those keys with their new totals.
     """
     def run(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+        changed = steps.hold(changed)
         stores.user_totals.write(changed, batch_id)
         stores.blacklist.add(ads.blacklist_from_counts(changed, threshold), batch_id)
 
@@ -137,7 +139,7 @@ def start_area_city_daily(log: DataFrame, stores: AdStores, checkpoint: str,
     )
 
     def run(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+        changed = steps.hold(changed)
         stores.daily_totals.write(changed, batch_id)
         steps.refresh_area_daily(changed, stores.daily_totals, batch_id, stores)
         steps.refresh_top3(changed, stores.daily_totals, batch_id, stores)
@@ -202,7 +204,7 @@ def realtime_batch(stores: AdStores, enforce_blacklist: bool = False,
         clicks = steps.quarantine(batch, batch_id, stores)
         if enforce_blacklist:
             clicks = steps.enforce_blacklist(clicks, batch_id, stores)
-        clicks = clicks.persist()
+        clicks = steps.hold(clicks)
         delta = steps.count_users(clicks, batch_id, stores)
         steps.update_blacklist(delta, batch_id, stores, threshold)
         daily = steps.count_daily(clicks, batch_id, stores)
