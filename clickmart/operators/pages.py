@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickmart.conditions import DEFAULT_FLOW
-from clickmart.functions import half_up_percent, utc_minute
+from clickmart.functions import half_up_percent
+
+SECONDS_PER_HOUR = 3600
 
 # Test SQL for the default flow 1..7 over the raw action table.
 PAGE_VIEWS_SQL = """
@@ -72,13 +74,6 @@ def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int, int]]:
     return [(i + 1, a, b) for i, (a, b) in enumerate(zip(flow, flow[1:]))]
 
 
-def _is_flow_pair(src: Column, dst: Column, flow: Sequence[int]) -> Column:
-    test = F.lit(False)
-    for _, a, b in flow_pairs(flow):
-        test = test | ((src == F.lit(a)) & (dst == F.lit(b)))
-    return test
-
-
 def page_views(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
     """Actions of any kind on each flow page (not distinct sessions)."""
     pages = sorted({int(p) for p in flow})
@@ -89,79 +84,22 @@ def page_views(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFr
     )
 
 
-def _minute_bucket(action_time: Column, is_text: bool) -> Column:
-    # Buckets must follow the time order: the first 16 characters of
-    # 'yyyy-MM-dd HH:mm:ss' text, or the UTC minute of a timestamp.
-    return F.substring(action_time, 1, 16) if is_text else utc_minute(action_time).cast("string")
-
-
-# Sessions with more actions than this (or than a 1/10,000 share of all
-# actions, whichever is larger) are ordered by the split method below.
-HOT_SESSION_ACTIONS = 100_000
-HOT_SESSION_SHARE = 10_000
-
-
-def _jumps_in_small_sessions(steps: DataFrame) -> DataFrame:
-    """Previous page by one window over each whole session."""
-    order = Window.partitionBy("session_id").orderBy("action_time", "_tb")
-    return steps.select(
-        F.lag("page_id", 1, 0).over(order).alias("from_page"),
-        F.col("page_id").alias("to_page"),
-        F.lit(1).cast("bigint").alias("weight"),
-    )
-
-
-def _jumps_in_hot_sessions(steps: DataFrame, is_text: bool) -> DataFrame:
-    """Previous page without sending a whole session to one task.
+def _hour_slot(actions: DataFrame) -> Column:
+    """A key that never falls as ``action_time`` rises and changes once an hour.
 
-    1. identical copies of an action (same id) are collapsed with a map-side
-       combine and carried as a weight: n copies in a row give n - 1 jumps
-       from the page to itself;
-    2. previous pages are found within (session, minute) buckets;
-    3. each bucket's first action takes the last page of the session's
-       previous non-empty bucket (or 0), found by a second window over one
-       summary row per (session, minute).
+    The first 13 characters of 'yyyy-MM-dd HH:mm:ss' text, or the UTC hour
+    number of a timestamp, so no clock change of the session's zone matters.
     """
-    bucket = _minute_bucket(F.col("action_time"), is_text)
-    distinct_actions = (
-        steps.select("session_id", bucket.alias("bucket"), "action_time", "_tb", "page_id")
-        .groupBy("session_id", "bucket", "action_time", "_tb", "page_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .repartition("session_id", "bucket")
-    )
-    within = Window.partitionBy("session_id", "bucket").orderBy("action_time", "_tb")
-    ordered = distinct_actions.withColumn("prev_page", F.lag("page_id").over(within))
-    inner_jumps = ordered.where(F.col("prev_page").isNotNull()).select(
-        F.col("prev_page").alias("from_page"),
-        F.col("page_id").alias("to_page"),
-        F.lit(1).cast("bigint").alias("weight"),
-    )
-    repeat_jumps = ordered.where(F.col("copies") > 1).select(
-        F.col("page_id").alias("from_page"),
-        F.col("page_id").alias("to_page"),
-        (F.col("copies") - 1).cast("bigint").alias("weight"),
-    )
-    # The summary reads the same (session, bucket) partitions as the window,
-    # so both use one shuffle and the summary needs no partial aggregate.
-    position = F.struct("action_time", "_tb")
-    buckets = distinct_actions.groupBy("session_id", "bucket").agg(
-        F.min_by("page_id", position).alias("first_page"),
-        F.max_by("page_id", position).alias("last_page"),
-    )
-    across = Window.partitionBy("session_id").orderBy("bucket")
-    edge_jumps = buckets.select(
-        F.lag("last_page", 1, 0).over(across).alias("from_page"),
-        F.col("first_page").alias("to_page"),
-        F.lit(1).cast("bigint").alias("weight"),
-    )
-    return inner_jumps.unionByName(repeat_jumps).unionByName(edge_jumps)
+    time = F.col("action_time")
+    if isinstance(actions.schema["action_time"].dataType, StringType):
+        return F.substring(time, 1, 13)
+    return F.expr(f"floor(unix_seconds(action_time) / {SECONDS_PER_HOUR})")
 
 
 def page_transitions(
     actions: DataFrame,
     flow: Sequence[int] = DEFAULT_FLOW,
     tiebreak: str = "action_id",
-    hot_session_actions: int = HOT_SESSION_ACTIONS,
 ) -> DataFrame:
     """Jumps between consecutive flow pages inside time-ordered sessions.
 
@@ -170,28 +108,54 @@ def page_transitions(
     or 0 for the session's first. Pages are paired before any page filter,
     so a visit 1, 9, 2 has no 1-2 jump. One row per flow pair with jumps.
 
-    Most sessions are small and are ordered by one window over the session
-    (one shuffle). Sessions above ``max(hot_session_actions, total / 10,000)``
-    actions (a crawler, or an action re-loaded many times) go through
-    ``_jumps_in_hot_sessions``, which splits them into minute buckets. The
-    second bound caps the list of hot sessions at 10,000 ids, so it is
-    broadcast into the two joins that route the rows.
+    The actions are read once, and no task holds a whole session:
+
+    1. copies of an action are collapsed before the shuffle and carried as a
+       count: n copies in a row make n - 1 jumps from the page to itself;
+    2. each hour of a session is ordered by itself and summed up in one row:
+       its jumps per flow pair, its first page and its last one;
+    3. these rows are ordered per session, which adds the jumps from the last
+       page of an hour to the first page of the next hour with actions.
     """
-    is_text = isinstance(actions.schema["action_time"].dataType, StringType)
-    steps = actions.select("session_id", "action_time", F.col(tiebreak).alias("_tb"), "page_id")
-    sizes = steps.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
-    total = sizes.select(F.sum("n")).scalar()
-    limit = F.greatest(F.lit(hot_session_actions).cast("bigint"),
-                       F.floor(total / F.lit(HOT_SESSION_SHARE)).cast("bigint"))
-    hot = F.broadcast(sizes.where(F.col("n") > limit).select("session_id"))
-    small = _jumps_in_small_sessions(steps.join(hot, "session_id", "left_anti"))
-    large = _jumps_in_hot_sessions(steps.join(hot, "session_id", "left_semi"), is_text)
-    jumps = small.unionByName(large)
-    return (
-        jumps.where(_is_flow_pair(F.col("from_page"), F.col("to_page"), flow))
-        .groupBy("from_page", "to_page")
-        .agg(F.sum("weight").cast("bigint").alias("jumps"))
+    pairs = sorted({(source, target) for _, source, target in flow_pairs(flow)})
+    order = ["action_time", "_tiebreak", "page_id"]
+    steps = (
+        actions.select("session_id", _hour_slot(actions).alias("_slot"), "action_time",
+                       F.col(tiebreak).alias("_tiebreak"), "page_id")
+        .groupBy("session_id", "_slot", *order)
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
+    in_hour = Window.partitionBy("session_id", "_slot").orderBy(*order)
+    page, before = F.col("page_id"), F.col("_before")
+
+    def jumps_of(source: int, target: int) -> Column:
+        jumps = F.when((before == source) & (page == target), 1).otherwise(0)
+        if source == target:
+            jumps += F.when(page == source, F.col("_copies") - 1).otherwise(0)
+        return F.sum(jumps)
+
+    hours = (
+        steps.withColumn("_before", F.lag("page_id").over(in_hour))
+        .groupBy("session_id", "_slot")
+        .agg(
+            F.min_by("page_id", F.struct(*order)).alias("_first"),
+            F.max_by("page_id", F.struct(*order)).alias("_last"),
+            *[jumps_of(*pair).alias(f"_jumps_{i}") for i, pair in enumerate(pairs)],
+        )
+    )
+    in_session = Window.partitionBy("session_id").orderBy("_slot")
+    linked = hours.withColumn("_before", F.lag("_last", 1, 0).over(in_session))
+    totals = [
+        F.struct(
+            F.lit(source).cast("bigint").alias("from_page"),
+            F.lit(target).cast("bigint").alias("to_page"),
+            F.sum(F.col(f"_jumps_{i}") + F.when((before == source) & (F.col("_first") == target), 1)
+                  .otherwise(0)).alias("jumps"),
+        )
+        for i, (source, target) in enumerate(pairs)
+    ]
+    found = F.array(*totals).cast("array<struct<from_page:bigint,to_page:bigint,jumps:bigint>>")
+    return linked.agg(found.alias("_found")).select(F.inline("_found")).where("jumps > 0")
 
 
 def page_conversion(

@@ -74,11 +74,10 @@ def test_known_results_at_sf001(spark, sf001):
 
 
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
-def test_hot_session_path_matches_sql(spark, data_set):
+def test_transitions_of_timestamps_match_sql_over_text(spark, data_set):
     from clickmart.operators import pages
-    from clickmart.sources import ShopTables
+    from clickmart.sources import ShopTables, typed_actions
 
     source = os.path.join(data_root(), data_set)
-    actions = ShopTables(spark, source).actions()
-    every_session_hot = pages.page_transitions(actions, hot_session_actions=1)
-    assert_matches_sql(every_session_hot, pages_sql.PAGE_TRANSITIONS_SQL, source)
+    typed = typed_actions(ShopTables(spark, source).actions())
+    assert_matches_sql(pages.page_transitions(typed), pages_sql.PAGE_TRANSITIONS_SQL, source)

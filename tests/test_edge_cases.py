@@ -14,6 +14,7 @@ from clickmart.operators import areas
 from clickmart.operators import categories as cat
 from clickmart.operators import pages
 from clickmart.schemas import ADS_LOG, RAW_ACTIONS, USERS
+from clickmart.sources.tables import typed_actions
 
 UTC = dt.timezone.utc
 
@@ -94,7 +95,7 @@ def test_top_sessions_ties_by_session_id(spark):
     assert sorted(r.session_id for r in got.collect()) == [f"s{i:02d}" for i in range(10)]
 
 
-def _jumps(spark, sessions, flow, hot=pages.HOT_SESSION_ACTIONS):
+def _jumps(spark, sessions, flow):
     rows = []
     n = 0
     for sid, visited in sessions.items():
@@ -102,32 +103,48 @@ def _jumps(spark, sessions, flow, hot=pages.HOT_SESSION_ACTIONS):
             n += 1
             rows.append(action(n, sid, page, f"10:{k // 60:02d}:{k % 60:02d}"))
     df = actions_df(spark, rows)
-    return {(r.from_page, r.to_page): r.jumps for r in pages.page_transitions(df, flow, hot_session_actions=hot).collect()}
+    return {(r.from_page, r.to_page): r.jumps for r in pages.page_transitions(df, flow).collect()}
 
 
-@pytest.mark.parametrize("hot", [pages.HOT_SESSION_ACTIONS, 1])
-def test_transitions_pair_before_filtering(spark, hot):
-    assert _jumps(spark, {"a": [1, 9, 2]}, [1, 2], hot) == {}
-    assert _jumps(spark, {"a": [1, 2]}, [0, 1, 2], hot) == {(0, 1): 1, (1, 2): 1}
+def test_transitions_pair_before_filtering(spark):
+    assert _jumps(spark, {"a": [1, 9, 2]}, [1, 2]) == {}
+    assert _jumps(spark, {"a": [1, 2]}, [0, 1, 2]) == {(0, 1): 1, (1, 2): 1}
     long_visit = [1, 2, 3] * 70  # spans several minutes
-    assert _jumps(spark, {"a": long_visit, "b": [1, 2]}, [0, 1, 2, 3], hot) == {(0, 1): 2, (1, 2): 71, (2, 3): 70}
+    assert _jumps(spark, {"a": long_visit, "b": [1, 2]}, [0, 1, 2, 3]) == {(0, 1): 2, (1, 2): 71, (2, 3): 70}
 
 
-@pytest.mark.parametrize("hot", [pages.HOT_SESSION_ACTIONS, 1])
-def test_transitions_across_minute_buckets_and_copies(spark, hot):
+def test_transitions_across_hours_and_copies(spark):
     rows = [
-        action(1, "a", 1, "10:00:59"),
-        action(2, "a", 2, "10:01:00"),    # first action of the next minute
-        action(3, "a", 3, "10:07:00"),    # after an empty stretch of minutes
-        action(3, "a", 3, "10:07:00"),    # a re-loaded copy of action 3
-        action(4, "a", 3, "10:07:00"),
-        action(5, "b", 3, "10:07:00"),    # another session at the same time
+        action(1, "a", 1, "10:59:59"),
+        action(2, "a", 2, "11:00:00"),    # first action of the next hour
+        action(3, "a", 3, "17:07:00"),    # after hours without actions
+        action(3, "a", 3, "17:07:00"),    # a re-loaded copy of action 3
+        action(4, "a", 3, "17:07:00"),
+        action(5, "b", 3, "17:07:00"),    # another session at the same time
     ]
     got = {(r.from_page, r.to_page): r.jumps
-           for r in pages.page_transitions(actions_df(spark, rows), [0, 1, 2, 3, 3], hot_session_actions=hot).collect()}
+           for r in pages.page_transitions(actions_df(spark, rows), [0, 1, 2, 3, 3]).collect()}
     assert got == {(0, 1): 1, (1, 2): 1, (2, 3): 1, (3, 3): 2}
 
 
+def test_transitions_ignore_clock_changes_of_the_session_zone(spark):
+    # 05:30 to 07:10 UTC: New York repeats the hour from 1 to 2 on this night.
+    rows = [action(k + 1, "a", k + 1, time, date="2026-11-01")
+            for k, time in enumerate(["05:30:00", "06:10:00", "07:10:00"])]
+    typed = typed_actions(actions_df(spark, rows))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {(r.from_page, r.to_page): r.jumps for r in pages.page_transitions(typed, [0, 1, 2, 3]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {(0, 1): 1, (1, 2): 1, (2, 3): 1}
+
+
+def test_a_flow_of_one_page_has_no_transitions(spark):
+    assert _jumps(spark, {"a": [1, 2]}, [1]) == {}
+
+
 def test_conversion_both_denominators(spark):
     sessions = {"a": [1, 2, 3], "b": [1, 2, 2], "c": [2, 1], "d": [1, 9, 2]}
     rows = []

@@ -64,8 +64,7 @@ def test_windows_have_partition_keys(spark, sf0001, report):
         assert not spec.startswith(("specifiedwindowframe", "ASC", "DESC")), line
 
 
-def test_hot_sessions_are_routed_by_a_broadcast_list(spark, sf0001):
-    df = reports.flow_page_transitions(spark, sf0001)
-    df.collect()
-    text = plan_text(df)
-    assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text
+def test_conversion_reads_the_actions_twice(spark, sf0001):
+    df = reports.flow_conversion_to(spark, sf0001)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("FileScan") == 2
