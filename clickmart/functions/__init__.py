@@ -12,6 +12,7 @@ from clickmart.functions.timeparts import (
     utc_day,
     utc_minute,
     utc_pane,
+    utc_text,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "utc_day",
     "utc_minute",
     "utc_pane",
+    "utc_text",
 ]

@@ -38,3 +38,11 @@ def utc_pane(ts: Column, seconds: int = 10) -> Column:
 def parse_action_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant."""
     return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+
+
+def utc_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, null for null."""
+    second = F.pmod(F.unix_seconds(ts), F.lit(86_400))
+    text = F.format_string("%s %02d:%02d:%02d", utc_day(ts).cast("string"), F.floor(second / 3600),
+                           F.floor(second / 60) % 60, second % 60)
+    return F.when(ts.isNotNull(), text)

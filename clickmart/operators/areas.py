@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import city_share_remark
 
-# Largest city dimension that is broadcast; the city table is a fixed list
-# of a few dozen rows, so this only guards against a wrong input.
-MAX_BROADCAST_CITIES = 100_000
 
 # Test SQL for the default parameters over the raw tables.
 AREA_PRODUCT_CLICKS_SQL = """
@@ -61,26 +58,16 @@ WHERE r.rk <= 3
 """
 
 
-def checked_cities(cities: DataFrame, limit: int = MAX_BROADCAST_CITIES) -> DataFrame:
-    """The city dimension marked for broadcast after checking its size.
-
-    Above ``limit`` rows it is returned unmarked and joins shuffle instead.
-    """
-    slim = cities.select("city_id", "city_name", "area")
-    if slim.limit(limit + 1).count() <= limit:
-        return F.broadcast(slim)
-    return slim
-
-
 def product_clicks_with_city(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Product clicks (``click_product_id > 0``) with their city's name and area.
 
-    Clicks in cities missing from the dimension drop out (inner join).
+    Clicks in cities missing from the dimension drop out (inner join). Spark
+    broadcasts the cities when their size allows it.
     """
     clicks = actions.where(F.col("click_product_id") > 0).select(
         "city_id", F.col("click_product_id").alias("product_id")
     )
-    return clicks.join(checked_cities(cities), "city_id").select(
+    return clicks.join(cities.select("city_id", "city_name", "area"), "city_id").select(
         "area", "product_id", "city_name"
     )
 

@@ -24,23 +24,26 @@ def load_actions(tables: ShopTables, sink: TableSink, table: str = "user_visit_a
 
     Copies of an action (same ``action_id``) are identical, so merging is
     insert-if-absent: incoming rows are reduced to one per id (a hash
-    aggregate that collapses copies before the shuffle), and only ids not
-    yet stored are appended. The anti join matches on ``(date, action_id)``
-    so only the stored partitions of the incoming dates are read. New rows
-    are staged first, so the table is never read and written by one job.
+    aggregate that collapses copies before the shuffle) and staged, and only
+    ids not yet stored are appended. Stored ids are read from the partitions
+    between the first and the last incoming date. Rows are grouped by date
+    before the write, large dates over several tasks, so that a load adds
+    few files; the staging table is dropped at the end.
     """
     spark = sink.spark
     name = sink.name(table)
-    incoming = typed_actions(tables.actions()).dropDuplicates(["action_id"])
+    columns = [f.name for f in schemas.TYPED_ACTIONS.fields]
+    incoming = typed_actions(tables.actions()).dropDuplicates(["action_id"]).select(columns)
     if spark.catalog.tableExists(name):
-        stored = spark.table(name).select("date", "action_id")
-        incoming = incoming.join(stored, ["date", "action_id"], "left_anti")
-    incoming = incoming.select([f.name for f in schemas.TYPED_ACTIONS.fields])
+        first, last = incoming.agg(F.min("date"), F.max("date")).first()
+        stored = spark.table(name).where(F.col("date").between(first, last))
+        incoming = incoming.join(stored.select("date", "action_id"), ["date", "action_id"], "left_anti")
     staging = sink.name(f"{table}_load_{new_task_id().replace('-', '')}")
-    incoming.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    staged = spark.table(staging)
+    incoming.select(columns).write.format("parquet").saveAsTable(staging)
+    staged = spark.table(staging).hint("rebalance", "date")
     staged.write.mode("append").format("parquet").partitionBy("date").saveAsTable(name)
-    return spark.table(name).select([f.name for f in schemas.TYPED_ACTIONS.fields])
+    spark.sql(f"DROP TABLE {staging}")
+    return spark.table(name).select(columns)
 
 
 def load_dimensions(tables: ShopTables, sink: TableSink) -> DataFrame:

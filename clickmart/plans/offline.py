@@ -30,6 +30,10 @@ SESSION_TABLE = "top10_session_per_top10_cid"
 CONVERSION_TABLE = "page_convert_ratio"
 AREA_TABLE = "area_count_info"
 
+# Columns of the action log that the condition-filtered reports use.
+REPORT_COLUMNS = ("action_id", "session_id", "action_time", "page_id",
+                  "click_category_id", "order_category_ids", "pay_category_ids")
+
 
 def _filtered(tables: ShopTables, cond: RunConditions) -> DataFrame:
     cond.require_unused_empty()
@@ -42,8 +46,8 @@ def category_report(filtered: DataFrame) -> DataFrame:
     )
 
 
-def session_report(filtered: DataFrame) -> DataFrame:
-    return cat.top_sessions(filtered, cat.top_categories(filtered, 10), 10)
+def session_report(filtered: DataFrame, leading: DataFrame) -> DataFrame:
+    return cat.top_sessions(filtered, leading, 10)
 
 
 def conversion_report(filtered: DataFrame, cond: RunConditions) -> DataFrame:
@@ -63,7 +67,9 @@ def run_top_sessions(
 ) -> DataFrame:
     """Append the top ten sessions of each leading category; return the rows written."""
     task_id = task_id or new_task_id()
-    return append_run(session_report(_filtered(tables, cond)), sink, SESSION_TABLE, task_id)
+    filtered = _filtered(tables, cond)
+    report = session_report(filtered, category_report(filtered))
+    return append_run(report, sink, SESSION_TABLE, task_id)
 
 
 def run_page_conversion(
@@ -81,16 +87,18 @@ def run_all_reports(
 ) -> DataFrame:
     """Write all three condition-filtered reports under one run id.
 
-    The filtered actions are computed once and kept (memory, then disk)
-    for the three reports. Returns one row per table with the number of
-    rows written and the shared run id.
+    The filtered actions are computed once and kept (memory, then disk), in
+    the columns that the three reports use. The session report takes the
+    leading categories from the rows just written. Returns one row per table
+    with the number of rows written and the shared run id.
     """
     task_id = task_id or new_task_id()
-    filtered = _filtered(tables, cond).persist(StorageLevel.MEMORY_AND_DISK)
+    filtered = _filtered(tables, cond).select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        leading = append_run(category_report(filtered), sink, CATEGORY_TABLE, task_id)
         written = {
-            CATEGORY_TABLE: append_run(category_report(filtered), sink, CATEGORY_TABLE, task_id),
-            SESSION_TABLE: append_run(session_report(filtered), sink, SESSION_TABLE, task_id),
+            CATEGORY_TABLE: leading,
+            SESSION_TABLE: append_run(session_report(filtered, leading), sink, SESSION_TABLE, task_id),
             CONVERSION_TABLE: append_run(
                 conversion_report(filtered, cond), sink, CONVERSION_TABLE, task_id
             ),

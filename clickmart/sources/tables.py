@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from clickmart import schemas
-from clickmart.functions import parse_action_time, parse_id_list
+from clickmart.functions import parse_action_time, parse_id_list, utc_text
 
 
 def _id_list_sql(column: str) -> str:
@@ -34,15 +34,24 @@ FROM user_visit_action
 """
 
 
+def _declared(df: DataFrame, wanted: StructField) -> Column:
+    """A column in its declared type; typed id lists and times turn into the log's text."""
+    column, stored = F.col(wanted.name), df.schema[wanted.name].dataType
+    if isinstance(wanted.dataType, StringType):
+        if isinstance(stored, ArrayType):
+            column = F.when(F.size(column) > 0, F.array_join(column, ","))
+        elif isinstance(stored, TimestampType):
+            column = utc_text(column)
+    return column.cast(wanted.dataType).alias(wanted.name)
+
+
 def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to the declared types.
+    """Select the schema's columns in order, in the declared types.
 
     A plain projection, so later column pruning and filters still reach
-    the Parquet scan.
+    the Parquet scan. The typed action table reads like the raw log.
     """
-    return df.select(
-        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    return df.select([_declared(df, f) for f in schema.fields])
 
 
 @dataclass(frozen=True)

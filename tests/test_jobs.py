@@ -10,6 +10,8 @@ from clickmart.conditions import STANDARD_RUN, RunConditions
 from clickmart.operators import actions as act
 from clickmart.operators import categories as cat
 from clickmart.operators import pages
+from clickmart.operators.categories import category_counts
+from clickmart.operators.pages import page_conversion
 from clickmart.plans import loads, offline
 from clickmart.sinks.tables import TableSink, run_database
 from clickmart.sources import ShopTables, typed_actions
@@ -81,6 +83,19 @@ def test_actions_load_merges_on_action_id(spark, odd_dir, sink):
     assert "date" in spark.catalog.listColumns(sink.name("user_visit_action"))[-1].name
 
 
+def test_reports_read_the_loaded_table_like_the_raw_log(spark, odd_dir, sink):
+    tables = ShopTables(spark, odd_dir)
+    loads.load_actions(tables, sink)
+    assert not [t.name for t in spark.catalog.listTables(sink.database) if "_load_" in t.name]
+    loaded = ShopTables(spark, sink.database, catalog=True).actions()
+    raw = tables.actions().dropDuplicates(["action_id"])
+    for report in (category_counts, page_conversion):
+        expected = sorted(map(tuple, report(raw).collect()))
+        assert expected and sorted(map(tuple, report(loaded).collect())) == expected
+    plan = loaded.where("date >= '2026-11-05'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+
+
 def test_dimension_load_overwrites(spark, odd_dir, sink):
     tables = ShopTables(spark, odd_dir)
     first = {r.table_name: r.rows for r in loads.load_dimensions(tables, sink).collect()}
