@@ -95,7 +95,7 @@ def word_codes(texts: list[bytes], fold_case: bool = False, plain: bool = False)
     return scramble(codes), np.searchsorted(begin + 1, offsets)
 
 
-def text_groups(texts: Iterable[str | None], size: int = 4_000_000) -> Iterator[list[bytes]]:
+def text_groups(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[list[bytes]]:
     """Texts as UTF-8, null as empty, in lists of about ``size`` bytes (or one text)."""
     group, held = [], 0
     for text in texts:

@@ -35,6 +35,8 @@ PACKED_BYTES = 16_000_000
 ORDERED_SHINGLES = 500_000
 FANOUT = 8
 BITMAP_WORDS = 128
+# Bitmap words that one step of a traversal reads on each side (8 bytes each).
+STEP_WORDS = 500_000
 
 
 def shingle_sets(texts, length: int) -> Iterator[np.ndarray]:
@@ -78,14 +80,14 @@ class SignatureTree:
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of sets that no level rules out, in batches of bounded size."""
+        most = max(1, STEP_WORDS // self.levels[0][0].shape[1])
         left, right = np.triu_indices(len(self.levels[0][0]))
         waiting = [(0, left, right)]
         while waiting:
             level, left, right = waiting.pop()
-            if len(left) > 50_000:
-                half = len(left) // 2
-                waiting += [(level, left[half:], right[half:]), (level, left[:half], right[:half])]
-                continue
+            if len(left) > most:
+                waiting.append((level, left[most:], right[most:]))
+                left, right = left[:most], right[:most]
             fit = self.possible(level, left, right)
             left, right = left[fit], right[fit]
             if level == len(self.levels) - 1:
