@@ -133,6 +133,26 @@ def test_strict_spans_match_plain_patterns(spark):
     assert [[tuple(span) for span in row.strict] for row in found] == want
 
 
+def test_loosely_written_personal_data_is_added(spark):
+    # Made-up addresses and numbers; the last rows are look-alikes.
+    rows = {
+        "write to anna.lee (at) host dot com today": "email:9:35",
+        "reach me on 017-555-7713 now": "phone:12:24",
+        "paid by 4111_1111_1111_1111 then": "card:8:27",
+        "or by 4111.1111.1111.1111 then": "card:6:25",
+        "the host 10[.]0[.]0[.]1 is up": "ip:9:23",
+        "paid by 4111_1111_1111_1112 then": "",
+        "we met (at) 10.30 or so": "",
+        "key 91015a3697474879429dd": "",
+        "from 1990-1995 on": "",
+    }
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = personal_data.find_personal_data(frame, personal_data.fit_judge(frame))
+    spans = found.select("text", "strict", personal_data.span_list(F.col("spans")).alias("spans")).collect()
+    assert {row.text: row.spans for row in spans} == rows
+    assert not any(row.strict for row in spans)
+
+
 def test_reordered_benchmark_item_is_found(spark, docs, empty):
     item = [f"item{k}" for k in range(30)]
     leak = " ".join(["start", *item[15:], "middle", *item[:15], "end"])
