@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.common import components, gram_codes, scramble, text_groups, word_codes, written
+from clickmart.llm.common import components, free_name, gram_codes, scramble, text_groups, word_codes, written
 
 # Members of a group that one task compares; larger groups are cut into
 # blocks, and each pair of blocks is a task of its own.
@@ -177,16 +177,17 @@ def link_members(sets: list[np.ndarray], members: np.ndarray, root: np.ndarray,
 
 
 def set_classes(docs: DataFrame, length: int, key: str) -> DataFrame:
-    """Key, size of the shingle set, its 64-bit class (null for an empty set) and bitmap."""
+    """Key, digest of the text, size of the shingle set, its 64-bit class (null for an empty set) and bitmap."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [(len(s), class_of(s), sketch(s).tobytes()) for s in shingle_sets(batch["text"], length)]
-            yield pd.DataFrame({"key": batch["key"], "n_shingles": [n for n, _, _ in sets],
+            yield pd.DataFrame({"key": batch["key"], "digest": batch["digest"], "n_shingles": [n for n, _, _ in sets],
                                 "class": pd.array([c for _, c, _ in sets], "Int64"), "bits": [b for _, _, b in sets]})
 
     kind = dict(docs.dtypes)[key]
-    return docs.select(F.col(key).alias("key"), "text").mapInPandas(measure, f"key {kind}, n_shingles long, class long, bits binary")
+    return docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("digest"), "text").mapInPandas(
+        measure, f"key {kind}, digest long, n_shingles long, class long, bits binary")
 
 
 def class_of(codes: np.ndarray) -> int | None:
@@ -307,6 +308,19 @@ def neighbourhoods(members: DataFrame) -> DataFrame:
     return written(by_group, "shingle-join-near")
 
 
+def rooted_classes(docs: DataFrame, length: int, threshold: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """What ``set_classes`` measures, and each class with the root of its component.
+
+    ``first`` is the class's smallest key, with the digest of a text that has it.
+    """
+    measured = written(set_classes(docs, length, key), "shingle-join-sets")
+    roots = components(class_links(docs, measured, length, threshold, key), "shingle-join-components")
+    first = F.min(F.when(F.col("key").isNotNull(), F.struct("key", "digest"))).alias("first")
+    classes = measured.filter("class IS NOT NULL").groupBy("class").agg(first)
+    return measured, classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "root", F.coalesce("root", "class"))
+
+
 def join_similar(docs: DataFrame, length: int = 5, threshold: int = 80, key: str = "doc_id") -> DataFrame:
     """Each document's key, number of shingles and component.
 
@@ -316,21 +330,24 @@ def join_similar(docs: DataFrame, length: int = 5, threshold: int = 80, key: str
     none and are their own component. Rows that repeat a key are compared by
     their texts. Other columns are ignored.
     """
-    measured = written(set_classes(docs, length, key), "shingle-join-sets")
-    roots = components(class_links(docs, measured, length, threshold, key), "shingle-join-components")
-    least = measured.filter("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("least"))
-    rooted = least.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "root", F.coalesce("root", "class"))
-    component = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    measured, rooted = rooted_classes(docs, length, threshold, key)
+    component = rooted.groupBy("root").agg(F.min("first.key").alias("component_id"))
     named = rooted.join(component, "root").select("class", "component_id")
     return measured.join(named, "class", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame, length: int = 5, threshold: int = 80, key: str = "doc_id") -> DataFrame:
-    """The documents with the smallest key of each component, with all their columns.
+    """The document with the smallest key of each component, with all its columns.
 
-    Documents without a key can't be told apart, so all of them stay.
+    Different texts that share a key are documents of their own. Documents
+    without a key can't be told apart, so all of them stay.
     """
-    kept = join_similar(docs, length, threshold, key).filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.filter(F.col(key).isNull()))
+    measured, rooted = rooted_classes(docs, length, threshold, key)
+    chosen = (rooted.filter("first IS NOT NULL").groupBy("root")
+              .agg(F.min(F.struct("first.key", "class", "first.digest")).alias("kept")).select("kept.key", "kept.digest"))
+    wordless = measured.filter("class IS NULL AND key IS NOT NULL").groupBy("key").agg(F.min("digest").alias("digest"))
+    digest = free_name(docs, "digest")
+    kept = chosen.union(wordless).select(F.col("key").alias(key), F.col("digest").alias(digest))
+    return (docs.withColumn(digest, F.xxhash64("text")).join(kept, [key, digest], "left_semi")
+            .dropDuplicates([key, digest]).drop(digest).unionByName(docs.filter(F.col(key).isNull())))

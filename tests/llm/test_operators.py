@@ -67,6 +67,14 @@ def test_join_finds_all_components(docs, texts, length, threshold):
         k: (len(sets[k]), root[k]) for k in range(len(sets))}
 
 
+def test_different_texts_under_one_key_stay(spark):
+    prose = [" ".join(f"{name}{k}" for k in range(40)) for name in ("red", "blue", "green")]
+    rows = [(1, prose[0]), (2, prose[1]), (2, f"{prose[0]} more"), (2, prose[2]), (2, prose[2]), (3, prose[1]), (4, None), (4, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = shingle_join.without_near_copies(frame).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, prose[0]), (2, prose[1]), (2, prose[2]), (4, None)], key=str)
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     first = {}
     for k, text in enumerate(texts):
