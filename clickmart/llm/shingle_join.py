@@ -276,20 +276,22 @@ def class_links(docs: DataFrame, classes: DataFrame, length: int, threshold: int
     placed = (members.join(near, "group").join(crowds, "near").select(place.alias("pack"), "class", "group")
               .groupBy("pack", "class").agg(F.collect_set("group").alias("groups")))
 
-    # One text stands for each class that meets another.
-    stand_ins = (classes.filter("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("key"))
-                 .join(members.select("class").distinct(), "class", "left_semi"))
-    texts = docs.select(F.col(key).alias("key"), "text").join(stand_ins, "key").select("class", "text")
+    # One text stands for each class that meets another. It is found by its
+    # digest as well, as keys may be null or repeated.
+    stand_in = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")).alias("own")
+    stand_ins = (classes.filter("class IS NOT NULL").groupBy("class").agg(stand_in)
+                 .join(members.select("class").distinct(), "class", "left_semi").select("class", "own.key", "own.digest"))
+    named = docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("digest"), "text")
+    texts = (named.join(stand_ins, named["key"].eqNullSafe(stand_ins["key"]) & (named["digest"] == stand_ins["digest"]))
+             .select("class", "text").dropDuplicates(["class"]))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sets, names, groups = [], [], defaultdict(list)
         for name, codes, own in zip(frame["class"], shingle_sets(frame["text"], length), frame["groups"], strict=True):
-            # Rows that repeat a key bring texts of other classes along.
-            if class_of(codes) == name:
-                for group in own:
-                    groups[group].append(len(sets))
-                sets.append(codes)
-                names.append(name)
+            for group in own:
+                groups[group].append(len(sets))
+            sets.append(codes)
+            names.append(name)
         root, links = np.arange(len(sets)), []
         for members in sorted(set(map(tuple, groups.values())), key=len, reverse=True):
             links += link_members(sets, np.array(members), root, threshold)

@@ -67,6 +67,15 @@ def test_join_finds_all_components(docs, texts, length, threshold):
         k: (len(sets[k]), root[k]) for k in range(len(sets))}
 
 
+def test_documents_are_linked_through_one_without_key(spark):
+    words = [f"w{k}" for k in range(20)]
+    middle = ["x", "y", *words[2:]]
+    rows = [(1, " ".join(words)), (None, " ".join(middle)), (None, "apart"), (2, " ".join([*middle[:-2], "u", "v"]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.join_similar(frame, 1, 80).filter("doc_id IS NOT NULL").collect()}
+    assert found == {1: 1, 2: 1}
+
+
 def test_different_texts_under_one_key_stay(spark):
     prose = [" ".join(f"{name}{k}" for k in range(40)) for name in ("red", "blue", "green")]
     rows = [(1, prose[0]), (2, prose[1]), (2, f"{prose[0]} more"), (2, prose[2]), (2, prose[2]), (3, prose[1]), (4, None), (4, None)]
