@@ -35,13 +35,13 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.frombuffer(v, np.float64) for v in vectors]) if len(vectors) else np.empty((0, 0))
 
 
-def nearest_each(owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` best (owner, other) pairs of each owner, best first."""
+def nearest_each(owner: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The ``most`` best (owner, other, score) of each owner, best first."""
     order = np.lexsort((other, -score, owner))
-    owner, other = owner[order], other[order]
+    owner, other, score = owner[order], other[order], score[order]
     start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
     rank = np.arange(len(owner)) - np.repeat(start, np.diff(np.append(start, len(owner))))
-    return owner[rank < most], other[rank < most]
+    return owner[rank < most], other[rank < most], score[rank < most]
 
 
 def scores(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,15 +67,16 @@ def side_by_side(vectors: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(side) for side in zip(*pairs, strict=True))
 
 
-def edge_frame(shard: int, owner: np.ndarray, other: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"shard": np.int64(shard), "node": owner.astype(np.int32), "near": other.astype(np.int32)})
+def edge_frame(shard: int, owner: np.ndarray, other: np.ndarray, score: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"shard": np.int64(shard), "node": owner.astype(np.int32), "near": other.astype(np.int32),
+                         "score": score.astype(np.float32)})
 
 
-EDGES = "shard long, node int, near int"
+EDGES = "shard long, node int, near int, score float"
 
 
 def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5) -> DataFrame:
-    """(shard, node, near) edges from each node to its nearest ones found.
+    """(shard, node, near, score) edges from each node to its nearest ones found.
 
     ``nodes`` has shard, node (0 on in each shard) and vector.
     """
@@ -91,7 +92,7 @@ def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5) -> DataFram
 
     def improve(edges: pd.DataFrame, frame: pd.DataFrame) -> pd.DataFrame:
         if not len(edges):
-            return edge_frame(0, np.empty(0), np.empty(0))
+            return edge_frame(0, np.empty(0), np.empty(0), np.empty(0))
         vectors = matrix(frame.sort_values("node")["vector"]).astype(np.float32)
         sizes = edges["around"].map(len).to_numpy()
         owner = np.repeat(edges["node"].to_numpy(np.int64), sizes)
@@ -103,7 +104,7 @@ def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5) -> DataFram
     graph = written(nodes.groupBy("shard").applyInPandas(start, EDGES), "neighbours-graph")
     for _ in range(rounds):
         back = graph.select("shard", F.col("near").alias("node"), F.col("node").alias("near"))
-        around = (graph.union(back).groupBy("shard", "node").agg(F.collect_set("near").alias("around"))
+        around = (graph.drop("score").union(back).groupBy("shard", "node").agg(F.collect_set("near").alias("around"))
                   .withColumnRenamed("node", "near"))
         # Each node meets the neighbours, in both directions, of its neighbours and its own.
         met = graph.join(around, ["shard", "near"]).select("shard", "node", "around").union(
@@ -114,6 +115,20 @@ def build_graph(nodes: DataFrame, degree: int = 24, rounds: int = 5) -> DataFram
     return graph
 
 
+def links_to_walk(graph: DataFrame, degree: int) -> DataFrame:
+    """Up to 3 x ``degree`` neighbours of each node, as (shard, node, near).
+
+    All outgoing links stay. Incoming ones fill up, best score first, so a
+    node that very many others point to keeps its own nearest.
+    """
+    back = graph.select("shard", F.col("near").alias("node"), F.col("node").alias("near"), "score")
+    links = (graph.withColumn("own", F.lit(1)).union(back.withColumn("own", F.lit(0)))
+             .groupBy("shard", "node", "near").agg(F.max("own").alias("own"), F.max("score").alias("score")))
+    best = Window.partitionBy("shard", "node").orderBy(F.desc("own"), F.desc("score"), "near")
+    return (links.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= 3 * degree)
+            .groupBy("shard", "node").agg(F.collect_list("near").alias("near")))
+
+
 def walk(vectors: np.ndarray, near: np.ndarray, queries: np.ndarray, beam: int, found: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes and scores that greedy search finds for each query, best first.
 
@@ -183,9 +198,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, degr
     nodes = written(firsts.select(shard.alias("shard"), "class", as_bytes("vector").alias("vector"))
                     .withColumn("node", node), "neighbours-nodes")
     graph = build_graph(nodes, degree, rounds)
-    back = graph.select("shard", F.col("near").alias("node"), F.col("node").alias("near"))
-    around = graph.union(back).groupBy("shard", "node").agg(F.slice(F.collect_set("near"), 1, 3 * degree).alias("near"))
-    index = (nodes.join(around, ["shard", "node"], "left")
+    index = (nodes.join(links_to_walk(graph, degree), ["shard", "node"], "left")
              .withColumn("part", F.explode(F.array(*map(F.lit, range(SHARD_TASKS))))))
 
     asked = written(packed(queries).dropDuplicates(["id", "class"])

@@ -230,6 +230,13 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert hits >= 0.9 * 400
 
 
+def test_crowded_node_keeps_its_own_links(spark):
+    rows = [(0, 0, k, 0.5) for k in range(900, 904)] + [(0, k, 0, k / 1000) for k in range(1, 200)]
+    graph = spark.createDataFrame(rows, "shard long, node int, near int, score float")
+    links = neighbours.links_to_walk(graph, 4).filter("node = 0").first().near
+    assert set(links) == {*range(900, 904), *range(192, 200)}
+
+
 def test_empty_tables_give_empty_results(empty):
     assert shingle_join.join_similar(empty).count() == 0
     assert repeated_passages.remove_repeats(empty).count() == 0
