@@ -194,8 +194,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, degr
     firsts = members.filter("place = 1")
     shards = max(1, -(-firsts.count() // SHARD_NODES))
     shard = F.col("length") * F.lit(1_000_000_000).cast("long") + F.pmod("class", F.lit(shards))
-    node = (F.row_number().over(Window.partitionBy("shard").orderBy("class")) - 1).cast("int")
-    nodes = written(firsts.select(shard.alias("shard"), "class", as_bytes("vector").alias("vector"))
+    # Nodes are numbered by their smallest key, which decides between equal scores.
+    node = (F.row_number().over(Window.partitionBy("shard").orderBy("least", "class")) - 1).cast("int")
+    nodes = written(firsts.select(shard.alias("shard"), "class", F.col("id").alias("least"), as_bytes("vector").alias("vector"))
                     .withColumn("node", node), "neighbours-nodes")
     graph = build_graph(nodes, degree, rounds)
     index = (nodes.join(links_to_walk(graph, degree), ["shard", "node"], "left")
@@ -210,10 +211,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, degr
                 "class", "vector"))
 
     def search(wanted: pd.DataFrame, frame: pd.DataFrame) -> pd.DataFrame:
-        rows = {"asked": [], "class": [], "score": []}
+        rows = {"asked": [], "class": [], "least": [], "score": []}
         if len(wanted) and len(frame):
             frame = frame.sort_values("node")
             exact, classes = matrix(frame["vector"]), frame["class"].to_numpy(np.int64)
+            least = frame["least"].to_numpy()
             near = np.tile(np.arange(len(frame))[:, None], (1, 3 * degree))
             for row, own in enumerate(frame["near"]):
                 if own is not None:
@@ -221,17 +223,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, degr
             single, targets = exact.astype(np.float32), matrix(wanted["vector"])
             for at in range(0, len(wanted), 256):
                 part = targets[at : at + 256]
-                found, _ = walk(single, near, part.astype(np.float32), beam, k + 1)
+                found, _ = walk(single, near, part.astype(np.float32), beam, beam)
+                score = np.stack([np.einsum("d,kd->k", own, exact[nodes]) for own, nodes in zip(part, found, strict=True)])
+                best = np.lexsort((found, -score))[:, : k + 1]
+                found, score = np.take_along_axis(found, best, 1), np.take_along_axis(score, best, 1)
                 rows["asked"].append(np.repeat(wanted["class"].to_numpy(np.int64)[at : at + 256], found.shape[1]))
                 rows["class"].append(classes[found].ravel())
-                rows["score"].append(np.einsum("qd,qkd->qk", part, exact[found]).ravel())
+                rows["least"].append(least[found].ravel())
+                rows["score"].append(score.ravel())
         return pd.DataFrame({name: np.concatenate(parts or [np.empty(0)]) for name, parts in rows.items()}).astype(
             {"asked": "int64", "class": "int64", "score": "float64"})
 
     hits = sent.groupBy("to", "share").cogroup(index.groupBy("shard", "part")).applyInPandas(
-        search, "asked long, class long, score double")
-    best = Window.partitionBy("asked").orderBy(F.desc("score"), "class")
-    hits = hits.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1).drop("place")
+        search, f"asked long, class long, least {dict(nodes.dtypes)['least']}, score double")
+    best = Window.partitionBy("asked").orderBy(F.desc("score"), "least", "class")
+    hits = hits.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1).drop("place", "least")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     pairs = (asked.select(F.col("id").alias("query_id"), F.col("class").alias("asked")).join(hits, "asked")
              .join(members.select("id", "class"), "class").filter("id <> query_id"))

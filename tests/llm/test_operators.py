@@ -230,6 +230,14 @@ def test_neighbours_reach_brute_force_recall(spark):
     assert hits >= 0.9 * 400
 
 
+def test_equal_scores_go_to_smaller_keys(spark):
+    rows = [(k, [1.0, *(float(k == place) for place in range(40))]) for k in range(40)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([(99, [1.0] + [0.0] * 40)], frame.schema)
+    found = neighbours.nearest_neighbours(frame, query, k=5, rounds=1).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [0, 1, 2, 3, 4]
+
+
 def test_crowded_node_keeps_its_own_links(spark):
     rows = [(0, 0, k, 0.5) for k in range(900, 904)] + [(0, k, 0, k / 1000) for k in range(1, 200)]
     graph = spark.createDataFrame(rows, "shard long, node int, near int, score float")
