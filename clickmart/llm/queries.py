@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from clickmart.llm import (
     decontamination,
+    fill_in_middle,
+    filter_audit,
     mixing,
     neighbours,
     personal_data,
     repeated_passages,
+    sequence_files,
     sharding,
     shingle_join,
     token_counts,
@@ -88,3 +91,26 @@ def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read_table(spark, source, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def document_filter_audit(spark: SparkSession, source: str) -> DataFrame:
+    """What five filters remove from each source, in all their orders."""
+    labels = read_table(spark, source, "labels")
+    return filter_audit.order_report(filter_audit.count_failures(spark, f"{source}/documents.parquet", labels))
+
+
+def document_fill_in_middle(spark: SparkSession, source: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle form, and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, source, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def document_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's place and checksum in sequence files of word tokens, read back from them."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = sequence_files.write_sequences(read_table(spark, source, "documents"), file)
+    found = sequence_files.read_documents(files)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
