@@ -3,7 +3,7 @@ categories, and the most active sessions inside each of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import parse_id_list
@@ -66,6 +66,24 @@ def _rank_order():
     )
 
 
+def action_kind() -> Column:
+    """'click', 'order', 'pay' or null, by the precedence in ``category_counts``."""
+    return (
+        F.when(F.col("click_category_id") != -1, F.lit("click"))
+        .when(F.col("order_category_ids").isNotNull(), F.lit("order"))
+        .when(F.col("pay_category_ids").isNotNull(), F.lit("pay"))
+    )
+
+
+def category_ids(kind: Column) -> Column:
+    """The categories that an action of this kind counts for, repeats included."""
+    return (
+        F.when(kind == "click", F.array(F.col("click_category_id")))
+        .when(kind == "order", parse_id_list(F.col("order_category_ids")))
+        .when(kind == "pay", parse_id_list(F.col("pay_category_ids")))
+    )
+
+
 def category_counts(actions: DataFrame) -> DataFrame:
     """Clicks, orders and payments per category.
 
@@ -77,17 +95,8 @@ def category_counts(actions: DataFrame) -> DataFrame:
     aggregate leaves at most one row per category and task before the
     shuffle, so hot categories cost nothing extra.
     """
-    kind = (
-        F.when(F.col("click_category_id") != -1, F.lit("click"))
-        .when(F.col("order_category_ids").isNotNull(), F.lit("order"))
-        .when(F.col("pay_category_ids").isNotNull(), F.lit("pay"))
-    )
-    ids = (
-        F.when(kind == "click", F.array(F.col("click_category_id")))
-        .when(kind == "order", parse_id_list(F.col("order_category_ids")))
-        .when(kind == "pay", parse_id_list(F.col("pay_category_ids")))
-    )
-    exploded = actions.select(kind.alias("kind"), F.explode(ids).alias("category_id"))
+    kind = action_kind()
+    exploded = actions.select(kind.alias("kind"), F.explode(category_ids(kind)).alias("category_id"))
     return exploded.groupBy("category_id").agg(
         F.count_if(F.col("kind") == "click").cast("bigint").alias("click_count"),
         F.count_if(F.col("kind") == "order").cast("bigint").alias("order_count"),

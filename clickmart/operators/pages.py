@@ -67,6 +67,26 @@ SELECT step, from_page, to_page, jumps, from_views, to_views,
 FROM j
 """
 
+SESSION_FUNNEL_BY_DAY_SQL = """
+WITH pairs AS (
+  SELECT * FROM (VALUES (1,1,2),(2,2,3),(3,3,4),(4,4,5),(5,5,6),(6,6,7)) p(step, a, b)
+), prev AS (
+  SELECT date, page_id,
+         lag(page_id, 1, 0) OVER (PARTITION BY session_id
+                                  ORDER BY action_time, action_id) AS prev_page
+  FROM user_visit_action
+), counts AS (
+  SELECT date, step, a, b,
+         CAST(count(*) FILTER (WHERE page_id = b AND prev_page = a) AS BIGINT) AS jumps,
+         CAST(count(*) FILTER (WHERE page_id = b) AS BIGINT) AS views
+  FROM prev CROSS JOIN pairs GROUP BY ALL
+)
+SELECT date, CAST(step AS INTEGER) AS step, CAST(a AS BIGINT) AS from_page,
+       CAST(b AS BIGINT) AS to_page, jumps, views,
+       CASE WHEN views > 0 THEN CAST(floor((2000 * jumps + views) / (2 * views)) / 10.0 AS DOUBLE) END AS conversion_pct
+FROM counts
+"""
+
 
 def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int, int]]:
     """Consecutive pairs of the flow as (step, from_page, to_page)."""
@@ -84,7 +104,7 @@ def page_views(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFr
     )
 
 
-def _hour_slot(actions: DataFrame) -> Column:
+def hour_slot(actions: DataFrame) -> Column:
     """A key that never falls as ``action_time`` rises and changes once an hour.
 
     The first 13 characters of 'yyyy-MM-dd HH:mm:ss' text, or the UTC hour
@@ -120,7 +140,7 @@ def page_transitions(
     pairs = sorted({(source, target) for _, source, target in flow_pairs(flow)})
     order = ["action_time", "_tiebreak", "page_id"]
     steps = (
-        actions.select("session_id", _hour_slot(actions).alias("_slot"), "action_time",
+        actions.select("session_id", hour_slot(actions).alias("_slot"), "action_time",
                        F.col(tiebreak).alias("_tiebreak"), "page_id")
         .groupBy("session_id", "_slot", *order)
         .agg(F.count(F.lit(1)).alias("_copies"))
@@ -158,6 +178,69 @@ def page_transitions(
     return linked.agg(found.alias("_found")).select(F.inline("_found")).where("jumps > 0")
 
 
+def page_funnel_by_date(
+    actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW, tiebreak: str = "action_id"
+) -> DataFrame:
+    """Every flow step per action date: jumps, views of the destination page and conversion.
+
+    A jump belongs to the date of the later action, and the previous page may
+    be of an earlier date. As in ``page_transitions``, each hour of a session
+    is ordered by itself; its jumps are summed up per date, and its first
+    action keeps its own date for the jump from the hour before. The rate is
+    null when the page has no views on that date.
+    """
+    steps = flow_pairs(flow)
+    order = ["action_time", "_tiebreak", "page_id", "date"]
+    ordered = (
+        actions.select("session_id", hour_slot(actions).alias("_slot"), "action_time",
+                       F.col(tiebreak).alias("_tiebreak"), "page_id", "date")
+        .groupBy("session_id", "_slot", *order)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    in_hour = Window.partitionBy("session_id", "_slot").orderBy(*order)
+    in_session = Window.partitionBy("session_id").orderBy("_slot")
+
+    def jumps(before: Column, page: Column, copies: Column) -> Column:
+        """One number per step: the jump to an action, and those between its copies."""
+        return F.array(*[
+            F.when((before == a) & (page == b), 1).otherwise(0)
+            + (F.when(page == a, copies - 1).otherwise(0) if a == b else 0)
+            for _, a, b in steps
+        ]).cast("array<bigint>")
+
+    days = (
+        ordered.withColumn("_before", F.lag("page_id").over(in_hour))
+        .withColumn("_jumps", jumps(F.col("_before"), F.col("page_id"), F.col("_copies")))
+        .groupBy("session_id", "_slot", "date")
+        .agg(F.min(F.struct(*order)).alias("_first"), F.max(F.struct(*order)).alias("_last"),
+             F.array(*[F.sum(F.col("_jumps")[i]) for i in range(len(steps))]).alias("_jumps"))
+    )
+    hours = days.groupBy("session_id", "_slot").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.collect_list(F.struct("date", "_jumps")).alias("_days"),
+    )
+    linked = hours.withColumn("_before", F.lag("_last.page_id", 1, 0).over(in_session))
+    link = F.struct(
+        F.col("_first.date").alias("date"),
+        jumps(F.col("_before"), F.col("_first.page_id"), F.lit(1)).alias("_jumps"),
+    )
+    found = (
+        linked.select(F.inline(F.concat("_days", F.array(link))))
+        .groupBy("date")
+        .agg(F.array(*[F.sum(F.col("_jumps")[i]) for i in range(len(steps))]).alias("_jumps"))
+    )
+    views = actions.groupBy("date").agg(
+        F.array(*[F.count_if(F.col("page_id") == b) for _, _, b in steps]).alias("_views"))
+    table = F.array(*[
+        F.struct(F.lit(step).alias("step"), F.lit(a).cast("bigint").alias("from_page"),
+                 F.lit(b).cast("bigint").alias("to_page"), F.col("_jumps")[i].alias("jumps"),
+                 F.col("_views")[i].alias("views"))
+        for i, (step, a, b) in enumerate(steps)
+    ])
+    return views.join(found, "date").select("date", F.inline(table)).withColumn(
+        "conversion_pct", half_up_percent(F.col("jumps"), F.col("views")))
+
+
 def page_conversion(
     actions: DataFrame,
     flow: Sequence[int] = DEFAULT_FLOW,

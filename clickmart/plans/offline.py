@@ -134,26 +134,26 @@ def run_area_top3_products(tables: ShopTables, sink: TableSink) -> DataFrame:
 # ------------------------------------------------------------- (spark, source) entry points
 
 
-def _run_sink(spark: SparkSession) -> TableSink:
+def run_sink(spark: SparkSession) -> TableSink:
     root = f"{shared_dir(spark).rstrip('/')}/clickmart/warehouse"
     return TableSink(spark, run_database(spark, root))
 
 
 def offline_top_categories_job(spark: SparkSession, source: str) -> DataFrame:
-    return run_top_categories(ShopTables(spark, source), _run_sink(spark), STANDARD_RUN)
+    return run_top_categories(ShopTables(spark, source), run_sink(spark), STANDARD_RUN)
 
 
 def offline_top_sessions_job(spark: SparkSession, source: str) -> DataFrame:
-    return run_top_sessions(ShopTables(spark, source), _run_sink(spark), STANDARD_RUN)
+    return run_top_sessions(ShopTables(spark, source), run_sink(spark), STANDARD_RUN)
 
 
 def offline_page_conversion_job(spark: SparkSession, source: str) -> DataFrame:
-    return run_page_conversion(ShopTables(spark, source), _run_sink(spark), STANDARD_RUN)
+    return run_page_conversion(ShopTables(spark, source), run_sink(spark), STANDARD_RUN)
 
 
 def offline_all_reports_job(spark: SparkSession, source: str) -> DataFrame:
-    return run_all_reports(ShopTables(spark, source), _run_sink(spark), STANDARD_RUN)
+    return run_all_reports(ShopTables(spark, source), run_sink(spark), STANDARD_RUN)
 
 
 def area_top3_products_job(spark: SparkSession, source: str) -> DataFrame:
-    return run_area_top3_products(ShopTables(spark, source), _run_sink(spark))
+    return run_area_top3_products(ShopTables(spark, source), run_sink(spark))

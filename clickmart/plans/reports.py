@@ -14,7 +14,7 @@ from clickmart.operators import actions as act
 from clickmart.operators import ads
 from clickmart.operators import areas
 from clickmart.operators import categories as cat
-from clickmart.operators import pages
+from clickmart.operators import pages, sellers, sessions
 from clickmart.sources import ShopTables, read_actions_typed
 
 # ------------------------------------------------------------- action log
@@ -84,6 +84,24 @@ def flow_funnel(spark: SparkSession, source: str) -> DataFrame:
     return pages.page_funnel_report(spark, ShopTables(spark, source).actions(), DEFAULT_FLOW)
 
 
+def flow_funnel_by_date(spark: SparkSession, source: str) -> DataFrame:
+    return pages.page_funnel_by_date(ShopTables(spark, source).actions(), DEFAULT_FLOW)
+
+
+def category_purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Sessions that click, order and pay per category, for the standard run's actions."""
+    return sessions.purchase_funnel(filtered_actions(spark, source))
+
+
+def keyword_clicks(spark: SparkSession, source: str) -> DataFrame:
+    return sessions.search_to_click(ShopTables(spark, source).actions())
+
+
+def area_seller_type_sales(spark: SparkSession, source: str) -> DataFrame:
+    t = ShopTables(spark, source)
+    return sellers.seller_type_sales(t.actions(), t.products(), t.cities())
+
+
 def area_product_click_counts(spark: SparkSession, source: str) -> DataFrame:
     t = ShopTables(spark, source)
     return areas.area_product_clicks(t.actions(), t.cities())

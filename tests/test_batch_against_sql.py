@@ -9,6 +9,8 @@ from clickmart.operators import ads as ads_sql
 from clickmart.operators import areas as areas_sql
 from clickmart.operators import categories as cat_sql
 from clickmart.operators import pages as pages_sql
+from clickmart.operators import sellers as sellers_sql
+from clickmart.operators import sessions as sessions_sql
 from clickmart.plans import reports
 from clickmart.sources import tables as tables_sql
 from tests.conftest import data_root
@@ -25,6 +27,10 @@ CASES = [
     (reports.flow_conversion_to, pages_sql.PAGE_CONVERSION_SQL),
     (reports.flow_conversion_from, pages_sql.PAGE_CONVERSION_FROM_SQL),
     (reports.flow_funnel, pages_sql.PAGE_FUNNEL_REPORT_SQL),
+    (reports.flow_funnel_by_date, pages_sql.SESSION_FUNNEL_BY_DAY_SQL),
+    (reports.category_purchase_funnel, sessions_sql.PURCHASE_FUNNEL_SQL),
+    (reports.keyword_clicks, sessions_sql.SEARCH_TO_CLICK_SQL),
+    (reports.area_seller_type_sales, sellers_sql.SELLER_TYPE_SALES_SQL),
     (reports.area_product_click_counts, areas_sql.AREA_PRODUCT_CLICKS_SQL),
     (reports.area_product_city_histogram, areas_sql.AREA_PRODUCT_CITY_CLICKS_SQL),
     (reports.area_product_remarks, areas_sql.AREA_PRODUCT_CITY_REMARK_SQL),

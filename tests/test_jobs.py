@@ -12,9 +12,10 @@ from clickmart.operators import categories as cat
 from clickmart.operators import pages
 from clickmart.operators.categories import category_counts
 from clickmart.operators.pages import page_conversion
-from clickmart.plans import loads, offline
+from clickmart.plans import loads, offline, warehouse
 from clickmart.sinks.tables import TableSink, run_database
 from clickmart.sources import ShopTables, typed_actions
+from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
 # The action table seen by the reports: the condition-filtered actions.
@@ -104,3 +105,16 @@ def test_dimension_load_overwrites(spark, odd_dir, sink):
     for name in loads.DIMENSIONS:
         assert first[name] == tables.raw(name).count()
     assert spark.table(sink.name("user_info")).schema == tables.users().schema
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_warehouse_run_reports_from_loaded_tables(spark, data_set, sink):
+    folder = os.path.join(data_root(), data_set)
+    source = ShopTables(spark, folder)
+    first = warehouse.run_warehouse(source, sink, STANDARD_RUN)
+    assert_matches_sql(first, warehouse.WAREHOUSE_REPORTS_SQL, folder)
+    rows = {tuple(r) for r in first.collect()}
+    if data_set == "odd":
+        assert {tuple(r) for r in warehouse.run_warehouse(source, sink, STANDARD_RUN).collect()} == rows
+    ids = [sink.read(t).select("task_id").distinct() for t in (offline.CATEGORY_TABLE, offline.SESSION_TABLE, offline.CONVERSION_TABLE)]
+    assert len({r.task_id for table in ids for r in table.collect()}) == (2 if data_set == "odd" else 1)
