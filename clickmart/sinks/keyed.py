@@ -12,7 +12,8 @@ current state is computed on read from the partitions:
 
 Every ``compact_every`` batches the state up to that batch is written once
 as a snapshot, and later reads start from the newest snapshot plus the
-batches after it, so reads do not grow with the length of the stream.
+batches after it. The batches between two snapshots share a folder, so a read
+opens and lists only what was written since, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+SPAN = "span"
 BATCH = "batch_id"
 SNAPSHOT = "upto"
+FOLDERS = (SPAN, BATCH, SNAPSHOT)
 
 
 class KeyedStore:
@@ -56,41 +59,47 @@ class KeyedStore:
     def snapshot_path(self) -> str:
         return f"{self.path}/snapshots"
 
-    def _write_partition(self, df: DataFrame, path: str, column: str, value: int) -> None:
+    def span(self, batch_id: int) -> int:
+        """Number of the folder that holds a batch; a snapshot is written at a folder's last batch."""
+        return (max(batch_id, 1) - 1) // self.compact_every if self.compact_every else 0
+
+    def _write_partition(self, df: DataFrame, path: str, folders: dict[str, int]) -> None:
         if self._schema is None:
             self._schema = df.schema
-        columns = [column] + ([self.prune_by] if self.prune_by else [])
+        for name, value in folders.items():
+            df = df.withColumn(name, F.lit(int(value)).cast("bigint"))
         (
-            df.withColumn(column, F.lit(int(value)).cast("bigint"))
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*columns)
+            .partitionBy(*folders, *([self.prune_by] if self.prune_by else []))
             .parquet(path)
         )
 
-    def _read_dataset(self, path: str, column: str = BATCH) -> DataFrame | None:
-        # The row schema is known once this store object has written a
-        # batch; reading with it skips schema inference on every read.
+    def _read_folders(self, path: str, names: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
+        """Rows below the named folders of a dataset, with the folders' values as ``columns``."""
+        if not names:
+            return None
         try:
+            # The row schema is known once this store object has written a
+            # batch; reading with it skips schema inference on every read.
+            reader, paths = self.spark.read.option("basePath", path), [f"{path}/{name}" for name in names]
             if self._schema is None:
-                df = self.spark.read.parquet(path)
-                self._schema = StructType([f for f in df.schema.fields if f.name not in (BATCH, SNAPSHOT)])
-                return df
+                found = reader.parquet(*paths).schema.fields
+                self._schema = StructType([f for f in found if f.name not in FOLDERS])
             fields = [f for f in self._schema.fields if f.name != self.prune_by]
-            fields.append(StructField(column, LongType()))
+            fields += [StructField(column, LongType()) for column in columns]
             fields += [f for f in self._schema.fields if f.name == self.prune_by]
-            # Read through the partition folders: a store folder written only
-            # by empty batches has none, and then counts as empty. Reading it
-            # as a plain folder would fix an empty partition layout that no
-            # longer matches once a later batch adds a partition.
-            return (
-                self.spark.read.schema(StructType(fields))
-                .option("basePath", path)
-                .parquet(f"{path}/{column}=*")
-            )
+            return reader.schema(StructType(fields)).parquet(*paths)
         except AnalysisException:
             return None
 
+    def _spans(self) -> list[int]:
+        """Folders of batches written so far; a store with empty batches only has none."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.delta_path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{SPAN}="))
+
     def _snapshot_ids(self) -> list[int]:
         # Listed once per store object (one small job after a restart), then
         # kept up to date by compact().
@@ -117,7 +126,10 @@ class KeyedStore:
 
     def rows(self, upto: int | None = None, after: int | None = None) -> DataFrame | None:
         """Stored delta rows with ``after < batch_id <= upto``."""
-        deltas = self._read_dataset(self.delta_path)
+        first = 0 if after is None else self.span(after + 1)
+        last = None if upto is None else self.span(upto)
+        spans = [span for span in self._spans() if first <= span and (last is None or span <= last)]
+        deltas = self._read_folders(self.delta_path, [f"{SPAN}={span}/{BATCH}=*" for span in spans], [SPAN, BATCH])
         if deltas is None:
             return None
         if upto is not None:
@@ -135,15 +147,16 @@ class KeyedStore:
         snap_id = self._latest_snapshot(upto)
         parts = []
         if snap_id is not None:
-            snap = self._read_dataset(self.snapshot_path, SNAPSHOT).where(F.col(SNAPSHOT) == F.lit(snap_id))
-            if only is not None:
-                snap = snap.where(F.col(self.prune_by).isin(only))
-            parts.append(snap.withColumn(BATCH, F.col(SNAPSHOT)).drop(SNAPSHOT))
+            snap = self._read_folders(self.snapshot_path, [f"{SNAPSHOT}={snap_id}"], [SNAPSHOT])
+            if snap is not None:
+                if only is not None:
+                    snap = snap.where(F.col(self.prune_by).isin(only))
+                parts.append(snap.withColumnRenamed(SNAPSHOT, BATCH))
         deltas = self.rows(upto=upto, after=snap_id)
         if deltas is not None and only is not None:
             deltas = deltas.where(F.col(self.prune_by).isin(only))
         if deltas is not None:
-            parts.append(deltas)
+            parts.append(deltas.drop(SPAN))
         if not parts:
             return None
         rows = parts[0]
@@ -153,16 +166,15 @@ class KeyedStore:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one batch's rows; re-running a batch replaces its rows."""
-        self._write_partition(df.select(*self.keys, *self.values), self.delta_path, BATCH, batch_id)
+        self._write_partition(df.select(*self.keys, *self.values), self.delta_path,
+                              {SPAN: self.span(batch_id), BATCH: batch_id})
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
         state = self.read(upto=batch_id)
         if state is not None:
-            self._write_partition(
-                self.snapshot_state(state), self.snapshot_path, SNAPSHOT, batch_id
-            )
+            self._write_partition(self.snapshot_state(state), self.snapshot_path, {SNAPSHOT: batch_id})
             mark = self.spark.range(batch_id, batch_id + 1, numPartitions=1)
             mark.write.mode("append").parquet(f"{self.snapshot_path}-finished")
             ids = self._snapshot_ids()
@@ -173,15 +185,14 @@ class KeyedStore:
     def snapshot_state(self, state: DataFrame) -> DataFrame:
         return state.select(*self.keys, *self.values)
 
-    def state_for(self, keys: DataFrame, upto: int | None = None) -> DataFrame | None:
+    def state_for(self, keys: DataFrame, upto: int | None = None, only: list | None = None) -> DataFrame | None:
         """State restricted to the given key rows (a semi join on the keys).
 
         With ``prune_by`` set, only the partitions of the values present in
         ``keys`` are read; the distinct values of a batch (its event days)
-        are few and are fetched to plan that read.
+        are few and are fetched to plan that read, unless ``only`` names them.
         """
-        only = None
-        if self.prune_by:
+        if self.prune_by and only is None:
             only = [r[0] for r in keys.select(self.prune_by).distinct().collect()]
         state = self.read(upto, only)
         if state is None:
@@ -237,17 +248,25 @@ class BatchLog(KeyedStore):
 
 
 class ReplacedResult(KeyedStore):
-    """A result replaced whole on every refresh; reads see the latest one."""
+    """A result replaced whole on every refresh; reads see the latest one.
+
+    Two folders take turns, so the last result stays readable while the next
+    one is written, and older ones are gone.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
         super().__init__(spark, path, [], columns, compact_every=0)
 
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        numbered = df.select(*self.values, F.lit(int(batch_id)).cast("bigint").alias("refresh"))
+        self._write_partition(numbered, self.delta_path, {SPAN: batch_id % 2})
+
     def read(self, upto: int | None = None) -> DataFrame | None:
-        rows = self.rows(upto=upto)
+        rows = self._read_folders(self.delta_path, [f"{SPAN}={span}" for span in self._spans()], [SPAN])
         if rows is None:
             return None
-        last = rows.select(F.max(BATCH)).scalar()
-        return rows.where(F.col(BATCH) == last).select(*self.values)
+        last = rows.select(F.max("refresh")).scalar()
+        return rows.where(F.col("refresh") == last).select(*self.values)
 
 
 def add_batch_id(df: DataFrame, batch_id: int) -> DataFrame:

@@ -63,9 +63,15 @@ def count_users(clicks: DataFrame, batch_id: int, stores: AdStores) -> DataFrame
     return delta
 
 
-def update_blacklist(delta: DataFrame, batch_id: int, stores: AdStores, threshold: int) -> None:
+def event_days(changed: DataFrame) -> list:
+    """The event days that a batch's rows fall on: few, and all that a batch reads of its stores."""
+    return [row[0] for row in changed.select("date").distinct().collect()]
+
+
+def update_blacklist(delta: DataFrame, batch_id: int, stores: AdStores, threshold: int,
+                     days: list | None = None) -> None:
     """List users whose counter on some key touched by this batch passed the threshold."""
-    totals = stores.user_counts.state_for(delta, upto=batch_id)
+    totals = stores.user_counts.state_for(delta, upto=batch_id, only=days)
     if totals is not None:
         stores.blacklist.add(ads.blacklist_from_counts(totals, threshold), batch_id)
 
@@ -77,20 +83,20 @@ def count_daily(clicks: DataFrame, batch_id: int, stores: AdStores) -> DataFrame
     return delta
 
 
-def refresh_top3(changed: DataFrame, totals_store, batch_id: int, stores: AdStores, n: int = 3) -> None:
+def refresh_top3(changed: DataFrame, totals_store, batch_id: int, stores: AdStores, days: list, n: int = 3) -> None:
     """Re-rank every (day, area) with changed totals over its full running totals."""
     groups = changed.select("date", "area")
-    totals = totals_store.read(upto=batch_id)
+    totals = totals_store.read(upto=batch_id, only=days)
     if totals is None:
         return
     totals = totals.join(groups, ["date", "area"], "left_semi")
     stores.top3.write(ads.top_ads_per_area(ads.area_ad_daily_counts(totals), n), batch_id)
 
 
-def refresh_area_daily(changed: DataFrame, totals_store, batch_id: int, stores: AdStores) -> None:
+def refresh_area_daily(changed: DataFrame, totals_store, batch_id: int, stores: AdStores, days: list) -> None:
     """Re-sum over cities the (day, area, ad) totals touched by this batch."""
     keys = changed.select("date", "area", "ad_id")
-    totals = totals_store.read(upto=batch_id)
+    totals = totals_store.read(upto=batch_id, only=days)
     if totals is None:
         return
     totals = totals.join(keys, ["date", "area", "ad_id"], "left_semi")

@@ -141,8 +141,9 @@ def start_area_city_daily(log: DataFrame, stores: AdStores, checkpoint: str,
     def run(changed: DataFrame, batch_id: int) -> None:
         changed = steps.hold(changed)
         stores.daily_totals.write(changed, batch_id)
-        steps.refresh_area_daily(changed, stores.daily_totals, batch_id, stores)
-        steps.refresh_top3(changed, stores.daily_totals, batch_id, stores)
+        days = steps.event_days(changed)
+        steps.refresh_area_daily(changed, stores.daily_totals, batch_id, stores, days)
+        steps.refresh_top3(changed, stores.daily_totals, batch_id, stores, days)
 
     return _start(totals, run, checkpoint, trigger, "ads_area_city_daily", "update")
 
@@ -206,9 +207,10 @@ def realtime_batch(stores: AdStores, enforce_blacklist: bool = False,
             clicks = steps.enforce_blacklist(clicks, batch_id, stores)
         clicks = steps.hold(clicks)
         delta = steps.count_users(clicks, batch_id, stores)
-        steps.update_blacklist(delta, batch_id, stores, threshold)
         daily = steps.count_daily(clicks, batch_id, stores)
-        steps.refresh_top3(daily, stores.daily, batch_id, stores)
+        days = steps.event_days(daily)
+        steps.update_blacklist(delta, batch_id, stores, threshold, days)
+        steps.refresh_top3(daily, stores.daily, batch_id, stores, days)
         steps.refresh_last_hour(clicks, batch_id, stores)
 
     return run

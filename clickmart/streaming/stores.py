@@ -47,14 +47,16 @@ class AdStores:
         c = compact_every
         self.clicks = BatchLog(spark, f"{root}/clicks", CLICK_COLUMNS)
         self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_COLUMNS)
-        # Partitioned also by event day: a batch's threshold check reads only
-        # the days its clicks fall on, not the whole history of counters.
+        # Counters that a batch reads back are partitioned also by event day: it
+        # reads only the days its clicks fall on, not the whole history.
         self.user_counts = IncrementStore(spark, f"{root}/user_ad_counts", ["uid", "date", "ad_id"], ["clicks"], c,
                                           prune_by="date")
         self.user_totals = LatestValueStore(spark, f"{root}/user_ad_totals", ["uid", "date", "ad_id"], ["clicks"], c)
         self.blacklist = MemberSet(spark, f"{root}/blacklist", ["uid"], c)
-        self.daily = IncrementStore(spark, f"{root}/area_city_ad_daily", ["date", "area", "city", "ad_id"], ["clicks"], c)
-        self.daily_totals = LatestValueStore(spark, f"{root}/area_city_ad_daily_totals", ["date", "area", "city", "ad_id"], ["clicks"], c)
+        self.daily = IncrementStore(spark, f"{root}/area_city_ad_daily", ["date", "area", "city", "ad_id"], ["clicks"], c,
+                                    prune_by="date")
+        self.daily_totals = LatestValueStore(spark, f"{root}/area_city_ad_daily_totals", ["date", "area", "city", "ad_id"], ["clicks"], c,
+                                             prune_by="date")
         self.area_daily = LatestValueStore(spark, f"{root}/area_ad_daily", ["date", "area", "ad_id"], ["clicks"], c)
         self.top3 = LatestValueStore(spark, f"{root}/top3_ads_per_day", ["date", "area"], ["ads_json"], c)
         self.panes = PaneCounts(spark, f"{root}/ad_panes", compact_every=c)
