@@ -61,7 +61,7 @@ def read_log_files(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.load(path)
 
 
-def _start(df: DataFrame, fn: BatchFn, checkpoint: str, trigger: dict, name: str,
+def start_batches(df: DataFrame, fn: BatchFn, checkpoint: str, trigger: dict, name: str,
            output_mode: str = "append") -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -89,7 +89,7 @@ def _parsed(batch: DataFrame) -> DataFrame:
 def start_ingest(log: DataFrame, stores: AdStores, checkpoint: str,
                  trigger: dict = FIVE_SECONDS) -> StreamingQuery:
     """Typed clicks table plus a rejects table for malformed messages."""
-    return _start(log, lambda b, i: steps.quarantine(b, i, stores), checkpoint, trigger, "ads_ingest")
+    return start_batches(log, lambda b, i: steps.quarantine(b, i, stores), checkpoint, trigger, "ads_ingest")
 
 
 def _user_totals(log: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def start_user_counts(log: DataFrame, stores: AdStores, checkpoint: str,
     checkpoint; each batch upserts the new totals of the keys it changed,
     so a batch's work follows its own clicks, not the number of counters.
     """
-    return _start(_user_totals(log), lambda b, i: stores.user_totals.write(b, i), checkpoint, trigger,
+    return start_batches(_user_totals(log), lambda b, i: stores.user_totals.write(b, i), checkpoint, trigger,
                   "ads_user_counts", "update")
 
 
@@ -121,7 +121,7 @@ def start_blacklist(log: DataFrame, stores: AdStores, checkpoint: str, threshold
         stores.user_totals.write(changed, batch_id)
         stores.blacklist.add(ads.blacklist_from_counts(changed, threshold), batch_id)
 
-    return _start(_user_totals(log), run, checkpoint, trigger, "ads_blacklist", "update")
+    return start_batches(_user_totals(log), run, checkpoint, trigger, "ads_blacklist", "update")
 
 
 def start_area_city_daily(log: DataFrame, stores: AdStores, checkpoint: str,
@@ -145,7 +145,7 @@ def start_area_city_daily(log: DataFrame, stores: AdStores, checkpoint: str,
         steps.refresh_area_daily(changed, stores.daily_totals, batch_id, stores, days)
         steps.refresh_top3(changed, stores.daily_totals, batch_id, stores, days)
 
-    return _start(totals, run, checkpoint, trigger, "ads_area_city_daily", "update")
+    return start_batches(totals, run, checkpoint, trigger, "ads_area_city_daily", "update")
 
 
 def start_minute_counts(log: DataFrame, stores: AdStores, checkpoint: str,
@@ -154,7 +154,7 @@ def start_minute_counts(log: DataFrame, stores: AdStores, checkpoint: str,
     counts = ads.parse_ad_log(log).groupBy("ad_id", utc_minute(F.col("ts")).alias("minute")).agg(
         F.count(F.lit(1)).cast("bigint").alias("clicks")
     )
-    return _start(counts, lambda b, i: stores.minutes.write(b, i), checkpoint, trigger,
+    return start_batches(counts, lambda b, i: stores.minutes.write(b, i), checkpoint, trigger,
                   "ads_minute_counts", "update")
 
 
@@ -171,14 +171,14 @@ def start_area_city_watermarked(log: DataFrame, stores: AdStores, checkpoint: st
         F.count(F.lit(1)).cast("bigint").alias("clicks")
     )
     shaped = totals.select(utc_day(F.col("day.start")).alias("date"), "area", "city", "ad_id", "clicks")
-    return _start(shaped, lambda b, i: stores.watermarked.write(b, i), checkpoint, trigger,
+    return start_batches(shaped, lambda b, i: stores.watermarked.write(b, i), checkpoint, trigger,
                   "ads_area_city_watermarked", "update")
 
 
 def start_last_hour(log: DataFrame, stores: AdStores, checkpoint: str,
                     trigger: dict = TEN_SECONDS) -> StreamingQuery:
     """Every refresh, each ad's per-minute clicks over the trailing hour."""
-    return _start(
+    return start_batches(
         log, lambda b, i: steps.refresh_last_hour(_parsed(b), i, stores), checkpoint, trigger, "ads_last_hour"
     )
 
@@ -186,7 +186,7 @@ def start_last_hour(log: DataFrame, stores: AdStores, checkpoint: str,
 def start_sliding_hour(log: DataFrame, stores: AdStores, checkpoint: str,
                        trigger: dict = FIVE_SECONDS) -> StreamingQuery:
     """Clicks per ad in every one-hour window sliding by ten seconds."""
-    return _start(
+    return start_batches(
         log, lambda b, i: steps.count_sliding(_parsed(b), i, stores), checkpoint, trigger, "ads_sliding_hour"
     )
 
@@ -220,7 +220,7 @@ def start_realtime_app(log: DataFrame, stores: AdStores, checkpoint: str, enforc
                        threshold: int = ads.DEFAULT_BLACKLIST_THRESHOLD,
                        trigger: dict = FIVE_SECONDS) -> StreamingQuery:
     """One click stream in five-second batches feeding every real-time store."""
-    return _start(log, realtime_batch(stores, enforce_blacklist, threshold), checkpoint, trigger,
+    return start_batches(log, realtime_batch(stores, enforce_blacklist, threshold), checkpoint, trigger,
                   "ads_realtime_app")
 
 
