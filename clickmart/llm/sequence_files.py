@@ -11,7 +11,6 @@ without a copy.
 
 from __future__ import annotations
 
-import json
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -23,68 +22,68 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmart.llm.common import text_groups, written
+from clickmart.llm.token_counts import TokenLengths
 from clickmart.session import new_run_dir
 
-# Words whose ids one worker keeps; a full cache starts anew.
-KEPT_WORDS = 600_000
+# Words and pre-tokens whose ids one worker keeps; a full cache starts anew.
+KEPT_WORDS = 400_000
+KEPT_PIECES = 1_000_000
 ROWS_PER_BATCH = 64
 
 Ids = np.ndarray
 
 
-class WordIds(dict):
-    """Token ids by white-space separated word, for tokenizers that drop white space.
+class WordIds(TokenLengths):
+    """Token ids by white-space separated word, as the bytes of an array.
 
-    No token of such a tokenizer spans white space, so a text's ids are those
-    of its words. New words are encoded together, with a special token between
-    them to tell them apart.
+    For tokenizers that drop white space, so that a text's ids are those of its
+    words. Pre-tokens up to U+00FF go straight to the model, in the form that the
+    tokenizer's own byte mapping gives their characters.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        parts = json.loads(definition)
-        steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
-        if not steps or steps[0]["type"] != "Split" or not steps[0]["invert"] or r"\s" not in str(steps[0]["pattern"]):
-            raise ValueError("the tokenizer must drop white space")
-        special = [token for token in parts["added_tokens"] if token["special"] and not token["normalized"]]
-        if not special:
-            raise ValueError("the tokenizer must have a special token")
-        self.between, self.between_id = special[0]["content"], special[0]["id"]
-        self.special = [token["content"].encode() for token in parts["added_tokens"]]
+        super().__init__(definition)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.characters = {k: byte_level.pre_tokenize_str(chr(k))[0][0] for k in range(33, 256)}
+        self.model = self.tokenizer.model
+        if self.piece_ids("\xe9") != self.library_ids("\xe9"):
+            raise ValueError("the tokenizer must map bytes to characters")
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        stem = text.rstrip(".,")
+        if max(text) > "\xff" or not text.isprintable():
+            ids = self.library_ids(text)
+        elif stem.isalpha():
+            ids = self.piece_ids(stem.lower()) + self.piece_ids(text[len(stem) :])
+        elif any(special in text for special in self.special):
+            ids = self.library_ids(text)
+        else:
+            ids = b"".join(map(self.piece_ids, self.pattern.findall(text.lower())))
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
-    def encoded(self, text: str) -> Ids:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+    def library_ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode and keep the words that are new."""
-        new = words - self.keys()
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            new = words
-        for word in [word for word in new if any(special in word for special in self.special)]:
-            self[word] = self.encoded(word.decode("utf-8", "replace")).tobytes()
-        plain = [word for word in new if word not in self]
-        if plain:
-            ids = self.encoded(self.between.join(word.decode("utf-8", "replace") for word in plain))
-            ends = np.append(np.flatnonzero(ids == self.between_id), len(ids))
-            begin = np.append(0, ends[:-1] + 1)
-            data, width = ids.tobytes(), self.dtype.itemsize
-            for word, a, b in zip(plain, (begin * width).tolist(), (ends * width).tolist(), strict=True):
-                self[word] = data[a:b]
-
-    def texts(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids, as the bytes of an array."""
-        split = [text.split() for text in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+    def piece_ids(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) >= KEPT_PIECES:
+                self.pieces.clear()
+            tokens = self.model.tokenize(piece.translate(self.characters)) if piece else []
+            ids = self.pieces[piece] = b"".join([token.id.to_bytes(self.dtype.itemsize, "little") for token in tokens])
+        return ids
+
+    def text_ids(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)
@@ -207,8 +206,8 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, en
                     system.create_dir(posixpath.dirname(inner), recursive=True)
                     sink = system.open_output_stream(inner)
                     writer = SequenceWriter(sink, words.dtype, length)
-                for data in words.texts(group):
-                    ids = np.frombuffer(data + end, words.dtype)
+                for text in group:
+                    ids = np.frombuffer(words.text_ids(text) + end, words.dtype)
                     writer.add(next(keys), ids)
                     documents, tokens = documents + 1, tokens + len(ids)
         if writer is not None:
