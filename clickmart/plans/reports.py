@@ -14,7 +14,7 @@ from clickmart.operators import actions as act
 from clickmart.operators import ads
 from clickmart.operators import areas
 from clickmart.operators import categories as cat
-from clickmart.operators import pages, sellers, sessions
+from clickmart.operators import engagement, pages, sellers, sessions
 from clickmart.sources import ShopTables, read_actions_typed
 
 # ------------------------------------------------------------- action log
@@ -97,6 +97,14 @@ def keyword_clicks(spark: SparkSession, source: str) -> DataFrame:
     return sessions.search_to_click(ShopTables(spark, source).actions())
 
 
+def daily_session_engagement(spark: SparkSession, source: str) -> DataFrame:
+    return engagement.session_engagement(ShopTables(spark, source).actions())
+
+
+def user_retention_by_week(spark: SparkSession, source: str) -> DataFrame:
+    return engagement.weekly_retention(ShopTables(spark, source).actions())
+
+
 def area_seller_type_sales(spark: SparkSession, source: str) -> DataFrame:
     t = ShopTables(spark, source)
     return sellers.seller_type_sales(t.actions(), t.products(), t.cities())

@@ -8,6 +8,7 @@ from clickmart.operators import actions as act_sql
 from clickmart.operators import ads as ads_sql
 from clickmart.operators import areas as areas_sql
 from clickmart.operators import categories as cat_sql
+from clickmart.operators import engagement as engagement_sql
 from clickmart.operators import pages as pages_sql
 from clickmart.operators import sellers as sellers_sql
 from clickmart.operators import sessions as sessions_sql
@@ -30,6 +31,8 @@ CASES = [
     (reports.flow_funnel_by_date, pages_sql.SESSION_FUNNEL_BY_DAY_SQL),
     (reports.category_purchase_funnel, sessions_sql.PURCHASE_FUNNEL_SQL),
     (reports.keyword_clicks, sessions_sql.SEARCH_TO_CLICK_SQL),
+    (reports.daily_session_engagement, engagement_sql.SESSION_ENGAGEMENT_SQL),
+    (reports.user_retention_by_week, engagement_sql.WEEKLY_RETENTION_SQL),
     (reports.area_seller_type_sales, sellers_sql.SELLER_TYPE_SALES_SQL),
     (reports.area_product_click_counts, areas_sql.AREA_PRODUCT_CLICKS_SQL),
     (reports.area_product_city_histogram, areas_sql.AREA_PRODUCT_CITY_CLICKS_SQL),
