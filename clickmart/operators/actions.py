@@ -17,6 +17,22 @@ WHERE a.date >= '2026-11-05' AND a.date <= '2026-11-25'
   )
 """
 
+# The standard bounds, women who are teachers or engineers, and categories 1 to 10.
+FILTER_ACTIONS_DECLARED_SQL = """
+SELECT a.*
+FROM user_visit_action a
+WHERE a.date >= '2026-11-05' AND a.date <= '2026-11-25'
+  AND (a.click_category_id BETWEEN 1 AND 10
+       OR len(list_filter(string_split(concat_ws(',', a.order_category_ids, a.pay_category_ids), ','),
+                          lambda x: regexp_full_match(trim(x), '[+-]?[0-9]+')
+                                    AND TRY_CAST(trim(x) AS BIGINT) BETWEEN 1 AND 10)) > 0)
+  AND EXISTS (
+    SELECT 1 FROM user_info u
+    WHERE u.user_id = a.user_id AND u.age >= 20 AND u.age <= 50
+      AND u.gender = 'female' AND u.professional IN ('teacher', 'engineer')
+  )
+"""
+
 
 def _date_bounds(actions: DataFrame, cond: RunConditions) -> DataFrame:
     if cond.start_date:

@@ -20,6 +20,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (reports.typed_action_scan, tables_sql.READ_ACTIONS_TYPED_SQL),
     (reports.filtered_actions, act_sql.FILTER_ACTIONS_SQL),
+    (reports.filtered_actions_declared, act_sql.FILTER_ACTIONS_DECLARED_SQL),
     (reports.category_activity, cat_sql.CATEGORY_COUNTS_SQL),
     (reports.leading_categories, cat_sql.TOP_CATEGORIES_SQL),
     (reports.leading_sessions, cat_sql.TOP_SESSIONS_SQL),
