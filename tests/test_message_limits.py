@@ -43,5 +43,5 @@ def test_unfinished_snapshot_is_ignored(spark):
     store = AdStores(spark, root, compact_every=0).user_counts
     store.write(counts, 0)
     # A write cut short leaves one of the two days, and no mark.
-    store._write_partition(counts.limit(1), store.snapshot_path, SNAPSHOT, 0)
+    store._write_partition(counts.limit(1), store.snapshot_path, {SNAPSHOT: 0})
     assert AdStores(spark, root, compact_every=0).user_counts.read().count() == 2
