@@ -84,7 +84,9 @@ def test_different_texts_under_one_key_stay(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, prose[0]), (2, prose[1]), (2, prose[2]), (4, None)], key=str)
 
 
-def test_repeated_passages_match_brute_force(docs, texts):
+@pytest.mark.parametrize("part_suffixes", [repeated_passages.PART_SUFFIXES, 50])
+def test_repeated_passages_match_brute_force(docs, texts, monkeypatch, part_suffixes):
+    monkeypatch.setattr(repeated_passages, "PART_SUFFIXES", part_suffixes)
     first = {}
     for k, text in enumerate(texts):
         words = (text or "").split()
