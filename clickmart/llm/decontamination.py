@@ -67,6 +67,11 @@ class ItemBlock:
         found, starts = word_codes([text.encode() for text in texts], plain=True)
         codes = [found[a:b] for a, b in zip(starts, starts[1:], strict=False)]
         self.lengths = [len(c) for c in codes]
+        # Items too short for a fingerprint, by their words.
+        self.whole: dict[bytes, list[tuple]] = defaultdict(list)
+        for item, words in zip(keys, codes, strict=True):
+            if 0 < len(words) < run_words:
+                self.whole[words.tobytes()].append((item, 1, len(words), 1.0))
         grams = [gram_codes(c, run_words) for c in codes]
         items = np.repeat(np.arange(len(keys)), [len(g) for g in grams])
         places = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
@@ -85,7 +90,10 @@ class ItemBlock:
             for k, (begin, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
                 own = hits[begin:end]
                 own = own[own + self.run_words <= starts[k + 1]]
-                yield self.tiled(seeds, first, own) if len(own) else []
+                if len(own):
+                    yield self.tiled(seeds, first, own)
+                else:
+                    yield self.whole.get(codes[starts[k] : starts[k + 1]].tobytes(), [])
 
     def tiled(self, seeds: np.ndarray, first: np.ndarray, hits: np.ndarray) -> list[tuple]:
         """The items that leak into one text, whose common fingerprints are at ``hits``."""
@@ -131,8 +139,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, run_words: int = 5, cove
     """One row for each document and benchmark item that leaks into it.
 
     Returns both keys, the number of tiles, the covered words and the
-    coverage. Case and punctuation don't matter. Items under ``run_words``
-    words, null and empty texts match nothing; repeated rows each count.
+    coverage. Case and punctuation don't matter. An item under ``run_words``
+    words leaks into texts that consist of just these words; within longer
+    texts so few words prove nothing. Of equally long common runs, the first
+    in the text is marked first. Items without words, null and empty texts
+    match nothing; repeated rows each count. Texts are searched whole.
     """
     kinds = dict(docs.dtypes)[key], dict(benchmark.dtypes)[item_key]
     schema = f"`{key}` {kinds[0]}, `{item_key}` {kinds[1]}, tiles int, covered int, coverage double"

@@ -61,7 +61,7 @@ def validators_agree(fresh: Column, stored: Column) -> Column:
 def resolve_revisits(records: DataFrame, carry: list[str] | None = None, slot_seconds: int = 86_400) -> DataFrame:
     """One row for each revisit record, with the response it stands for.
 
-    ``records`` has record_id (unique), url, captured_at, kind ("response" or
+    ``records`` has record_id, url, captured_at, kind ("response" or
     "revisit"), etag, last_modified and headers (a map); other columns are
     ignored, save those named in ``carry``, which come from the response.
     Returns record_id, canonical_url, captured_at, outcome, response_id,
@@ -69,7 +69,8 @@ def resolve_revisits(records: DataFrame, carry: list[str] | None = None, slot_se
     latest earlier response has other validators) or "missing" (there is
     none); only resolved rows have a response. Responses of the same time as
     a revisit aren't earlier. Of several responses at one time, the largest
-    record_id counts. Revisits with a null url or time are missing.
+    record_id counts. Revisits with a null url or time are missing. Rows that
+    repeat a record_id are copies of one record; rows without one are left out.
     """
     carry = carry or []
     stored = F.struct("captured_at", "record_id", "etag", "last_modified")
@@ -93,12 +94,12 @@ def resolve_revisits(records: DataFrame, carry: list[str] | None = None, slot_se
     outcome = F.when(F.col("found").isNull(), "missing").when(agree, "resolved").otherwise("changed")
     resolved = matched.unionByName(lost).select(
         "record_id", "canonical_url", "captured_at", outcome.alias("outcome"),
-        F.when(outcome == "resolved", F.col("found.record_id")).alias("response_id"))
+        F.when(outcome == "resolved", F.col("found.record_id")).alias("response_id")).dropDuplicates(["record_id"])
 
-    fresh = records.filter("kind = 'revisit'").select("record_id", F.col("headers").alias("fresh"))
+    fresh = records.filter("kind = 'revisit'").select("record_id", F.col("headers").alias("fresh")).dropDuplicates(["record_id"])
     answer = free_name(records, "answer")
     responses = records.filter("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), F.struct("headers", *carry).alias(answer))
+        F.col("record_id").alias("response_id"), F.struct("headers", *carry).alias(answer)).dropDuplicates(["response_id"])
     return (resolved.join(fresh, "record_id").join(responses, "response_id", "left").select(
         "record_id", "canonical_url", "captured_at", "outcome", "response_id",
         F.when(F.col("response_id").isNotNull(), merged_headers(F.col(f"{answer}.headers"), F.col("fresh")))

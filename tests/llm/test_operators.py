@@ -181,6 +181,16 @@ def test_reordered_benchmark_item_is_found(spark, docs, empty):
     assert [(r.doc_id, r.item_id, r.tiles, r.covered) for r in rows] == [(999, 7, 2, 30)]
     assert decontamination.without_leaks(marked, benchmark).count() == docs.count()
     assert decontamination.leaked_items(empty, benchmark).count() == 0
+    assert decontamination.leaked_items(marked, benchmark.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_match_whole_texts(spark):
+    texts = [(1, "Too short!"), (2, "this is too short"), (3, "too"), (4, "-"), (5, None)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(8, "too short"), (9, "Too, short?"), (10, "..."), (11, "")], "item_id long, text string")
+    found = decontamination.leaked_items(frame, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 8, 1, 2, 1.0), (1, 9, 1, 2, 1.0)]
+    assert {r.doc_id for r in decontamination.without_leaks(frame, benchmark).collect()} == {2, 3, 4, 5}
 
 
 def test_toxic_texts_are_told_apart(spark):
@@ -212,6 +222,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
         "map('content-length', string(record_id), 'date', at) headers")
     found = {r.record_id: (r.outcome, r.response_id) for r in revisits.resolve_revisits(frame).collect()}
     assert found == {2: ("resolved", 1), 4: ("changed", None), 5: ("missing", None), 6: ("missing", None)}
+    repeated = revisits.resolve_revisits(frame.union(frame)).collect()
+    assert sorted((r.record_id, r.outcome, r.response_id) for r in repeated) == sorted((k, *v) for k, v in found.items())
+    assert revisits.resolve_revisits(frame.limit(0)).count() == 0
     headers = revisits.resolve_revisits(frame).filter("record_id = 2").first().headers
     assert headers == {"content-length": "1", "date": "2026-01-05 00:00:00"}
 
