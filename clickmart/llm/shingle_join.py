@@ -240,7 +240,8 @@ def first_shingles(docs: DataFrame, length: int, threshold: int) -> DataFrame:
 
 def class_links(docs: DataFrame, classes: DataFrame, length: int, threshold: int, key: str) -> DataFrame:
     """Links (a, b) that connect all classes with a similarity at the threshold."""
-    firsts = written(first_shingles(docs, length, threshold), "shingle-join-firsts")
+    # Dealt once by shingle, for both the grouping and the join.
+    firsts = first_shingles(docs, length, threshold).repartition("shingle")
     meetings = (firsts.groupBy("shingle").agg(F.min("class").alias("group"), F.max("class").alias("most"))
                 .filter("group < most").select("shingle", "group"))
     members = written(firsts.join(meetings, "shingle").select("group", "class").distinct(), "shingle-join-groups")
