@@ -10,7 +10,8 @@ replays of a finished log use ``AVAILABLE_NOW``.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,23 @@ def read_log_files(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.load(path)
 
 
+@contextmanager
+def one_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside shuffle into one partition per core, or fewer if the session says so.
+
+    A stream keeps the number it starts with, and every batch opens and commits
+    each partition of its state, however few rows the batch has. The session's
+    own setting is back once the stream has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = spark.conf.get(key)
+    spark.conf.set(key, min(int(wanted), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, wanted)
+
+
 def start_batches(df: DataFrame, fn: BatchFn, checkpoint: str, trigger: dict, name: str,
            output_mode: str = "append") -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -164,15 +182,17 @@ def start_area_city_watermarked(log: DataFrame, stores: AdStores, checkpoint: st
 
     A day's state is dropped once the watermark (latest event time minus
     ``delay``) passes the day's end; clicks older than the watermark are
-    no longer counted. Keeps state bounded on an endless stream.
+    no longer counted. Keeps state bounded on an endless stream, so one
+    state partition per core is enough.
     """
     clicks = ads.parse_ad_log(log).withWatermark("ts", delay)
     totals = clicks.groupBy(F.window("ts", "1 day").alias("day"), "area", "city", "ad_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("clicks")
     )
     shaped = totals.select(utc_day(F.col("day.start")).alias("date"), "area", "city", "ad_id", "clicks")
-    return start_batches(shaped, lambda b, i: stores.watermarked.write(b, i), checkpoint, trigger,
-                  "ads_area_city_watermarked", "update")
+    with one_task_per_core(log.sparkSession):
+        return start_batches(shaped, lambda b, i: stores.watermarked.write(b, i), checkpoint, trigger,
+                      "ads_area_city_watermarked", "update")
 
 
 def start_last_hour(log: DataFrame, stores: AdStores, checkpoint: str,

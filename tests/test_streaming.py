@@ -189,3 +189,21 @@ def test_counter_reads_prune_to_the_batch_days(spark):
     plan = state._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert rows(stores.blacklist.read()) == []
+
+
+def test_watermarked_totals_keep_one_state_partition_per_core(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="state-")
+    feed = os.path.join(root, "feed")
+    write_log_files(sf0001, feed, parts=2)
+    wanted = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        stores = AdStores(spark, os.path.join(root, "stores"))
+        query = jobs.start_area_city_watermarked(jobs.log_stream(spark, feed, 1), stores,
+                                                 os.path.join(root, "checkpoint"), trigger=jobs.AVAILABLE_NOW)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism < 50
