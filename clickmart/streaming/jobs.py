@@ -239,9 +239,14 @@ def realtime_batch(stores: AdStores, enforce_blacklist: bool = False,
 def start_realtime_app(log: DataFrame, stores: AdStores, checkpoint: str, enforce_blacklist: bool = False,
                        threshold: int = ads.DEFAULT_BLACKLIST_THRESHOLD,
                        trigger: dict = FIVE_SECONDS) -> StreamingQuery:
-    """One click stream in five-second batches feeding every real-time store."""
-    return start_batches(log, realtime_batch(stores, enforce_blacklist, threshold), checkpoint, trigger,
-                  "ads_realtime_app")
+    """One click stream in five-second batches feeding every real-time store.
+
+    Every shuffle of a batch ends in store files, one per task and event day,
+    which later batches read again; one task per core keeps them few.
+    """
+    with one_task_per_core(log.sparkSession):
+        return start_batches(log, realtime_batch(stores, enforce_blacklist, threshold), checkpoint, trigger,
+                      "ads_realtime_app")
 
 
 # ----------------------------------------------------------------- replays of a finished log

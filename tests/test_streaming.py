@@ -6,6 +6,7 @@ checkpoint, and when a batch is run a second time.
 """
 
 import datetime as dt
+import glob
 import math
 import os
 import tempfile
@@ -191,19 +192,33 @@ def test_counter_reads_prune_to_the_batch_days(spark):
     assert rows(stores.blacklist.read()) == []
 
 
-def test_watermarked_totals_keep_one_state_partition_per_core(spark, sf0001):
+@pytest.fixture()
+def many_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    wanted = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    yield
+    assert spark.conf.get(key) == "50"
+    spark.conf.set(key, wanted)
+
+
+def test_watermarked_totals_keep_one_state_partition_per_core(spark, sf0001, many_partitions):
     root = tempfile.mkdtemp(prefix="state-")
     feed = os.path.join(root, "feed")
     write_log_files(sf0001, feed, parts=2)
-    wanted = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "50")
-    try:
-        stores = AdStores(spark, os.path.join(root, "stores"))
-        query = jobs.start_area_city_watermarked(jobs.log_stream(spark, feed, 1), stores,
-                                                 os.path.join(root, "checkpoint"), trigger=jobs.AVAILABLE_NOW)
-        query.awaitTermination()
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    stores = AdStores(spark, os.path.join(root, "stores"))
+    query = jobs.start_area_city_watermarked(jobs.log_stream(spark, feed, 1), stores,
+                                             os.path.join(root, "checkpoint"), trigger=jobs.AVAILABLE_NOW)
+    query.awaitTermination()
     state = query.lastProgress["stateOperators"][0]
     assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism < 50
+
+
+def test_realtime_app_writes_at_most_one_file_per_core_and_day(spark, sf0001, many_partitions):
+    root = tempfile.mkdtemp(prefix="files-")
+    feed = os.path.join(root, "feed")
+    write_log_files(sf0001, feed, parts=1)
+    stores = run(spark, feed, jobs.start_realtime_app, root, enforce_blacklist=True)
+    days = glob.glob(os.path.join(stores.user_counts.delta_path, "span=*", "batch_id=*", "date=*"))
+    files = [len(glob.glob(os.path.join(day, "*.parquet"))) for day in days]
+    assert 0 < max(files) <= spark.sparkContext.defaultParallelism
