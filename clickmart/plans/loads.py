@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from clickmart import schemas
 from clickmart.session import shared_dir
-from clickmart.sinks.tables import TableSink, new_task_id, overwrite_table, run_database
+from clickmart.sinks.tables import TableSink, overwrite_table, run_database
 from clickmart.sources import ShopTables, typed_actions
 
+TASKS_PER_DATE = 8
 DIMENSIONS = ("user_info", "product_info", "city_info")
 
 
@@ -23,29 +24,42 @@ def load_actions(tables: ShopTables, sink: TableSink, table: str = "user_visit_a
     """Merge the raw action log into the typed, date-partitioned table.
 
     Copies of an action (same ``action_id``) are identical, so merging is
-    insert-if-absent: incoming rows are reduced to one per id (a hash
-    aggregate that collapses copies before the shuffle) and staged, and only
-    ids not yet stored are appended. Stored ids are read from the partitions
-    between the first and the last incoming date. Rows are grouped by date
-    before the write, large dates over several tasks, so that a load adds
-    few files; the staging table is dropped at the end.
+    insert-if-absent. Ids not yet stored are found from dates and ids alone, and
+    whole rows are moved only for these; stored ids are read from the partitions
+    between the first and the last incoming date. One shuffle by date brings
+    copies together and groups the rows for the write, each date over at most
+    ``TASKS_PER_DATE`` tasks, so that a load adds few files.
     """
     spark = sink.spark
     name = sink.name(table)
     columns = [f.name for f in schemas.TYPED_ACTIONS.fields]
-    incoming = typed_actions(tables.actions()).dropDuplicates(["action_id"]).select(columns)
-    if spark.catalog.tableExists(name):
-        first, last = incoming.agg(F.min("date"), F.max("date")).first()
-        stored = spark.table(name).where(F.col("date").between(first, last))
-        incoming = incoming.join(stored.select("date", "action_id"), ["date", "action_id"], "left_anti")
-    staging = sink.name(f"{table}_load_{new_task_id().replace('-', '')}")
-    incoming.select(columns).write.format("parquet").saveAsTable(staging)
-    staged = spark.table(staging).hint("rebalance", "date")
-    staged.write.mode("append").format("parquet").partitionBy("date").saveAsTable(name)
-    spark.sql(f"DROP TABLE {staging}")
+    incoming = typed_actions(tables.actions())
+    if not spark.catalog.tableExists(name):
+        _append_actions(incoming, name)
+        return spark.table(name).select(columns)
+    key = ["date", "action_id"]
+    first, last = incoming.agg(F.min("date"), F.max("date")).first()
+    stored = spark.table(name).where(F.col("date").between(first, last)).select(key)
+    absent = incoming.select(key).join(stored, key, "left_anti").distinct().persist()
+    try:
+        # Counting fills the cache, whose size then decides how the ids are joined.
+        if absent.count():
+            same = [incoming[column].eqNullSafe(absent[column]) for column in key]
+            _append_actions(incoming.join(absent, same, "left_semi"), name)
+    finally:
+        absent.unpersist()
     return spark.table(name).select(columns)
 
 
+def _append_actions(actions: DataFrame, name: str) -> None:
+    """Append one row per action to the date-partitioned table."""
+    part = F.pmod(F.xxhash64("action_id"), F.lit(TASKS_PER_DATE))
+    grouped = actions.withColumn("part", part).repartition("date", "part")
+    # The keys include those of the shuffle, so that copies are dropped without another one.
+    once = grouped.dropDuplicates(["date", "part", "action_id"]).drop("part")
+    once.write.mode("append").format("parquet").partitionBy("date").saveAsTable(name)
+
+
 def load_dimensions(tables: ShopTables, sink: TableSink) -> DataFrame:
     """Replace the managed dimension tables; one row per table with its row count."""
     counts = None

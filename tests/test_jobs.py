@@ -84,6 +84,20 @@ def test_actions_load_merges_on_action_id(spark, odd_dir, sink):
     assert "date" in spark.catalog.listColumns(sink.name("user_visit_action"))[-1].name
 
 
+def test_reload_moves_only_rows_not_yet_stored(spark, odd_dir, sink, monkeypatch, tmp_path):
+    raw = ShopTables(spark, odd_dir).actions()
+    raw.where("action_id % 3 = 0").write.parquet(str(tmp_path / "user_visit_action.parquet"))
+    appended, append = [], loads._append_actions
+    monkeypatch.setattr(loads, "_append_actions", lambda rows, name: (
+        appended.append(rows.where("action_id % 3 = 0").count()), append(rows, name)))
+    third = loads.load_actions(ShopTables(spark, str(tmp_path)), sink).count()
+    assert third == raw.where("action_id % 3 = 0").select("action_id").distinct().count()
+    for _ in range(2):
+        assert loads.load_actions(ShopTables(spark, odd_dir), sink).count() == raw.select("action_id").distinct().count()
+    # The first load brings a third of the ids, the second only the others, the last nothing.
+    assert len(appended) == 2 and appended[0] >= third and appended[1] == 0
+
+
 def test_reports_read_the_loaded_table_like_the_raw_log(spark, odd_dir, sink):
     tables = ShopTables(spark, odd_dir)
     loads.load_actions(tables, sink)
